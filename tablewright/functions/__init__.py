@@ -16,7 +16,7 @@ from tablewright.functions.dates import (
     parse_timestamp,
     whole_seconds,
 )
-from tablewright.functions.numbers import guarded_ratio, int_from_text, ratio, round_half_up
+from tablewright.functions.numbers import guarded_ratio, int_from_text, ratio, round_half_up, rounded_mean_of_integers
 from tablewright.functions.text import band, default, label, trim_spaces
 
 __all__ = [
@@ -40,6 +40,7 @@ __all__ = [
     "parse_timestamp",
     "ratio",
     "round_half_up",
+    "rounded_mean_of_integers",
     "trim_spaces",
     "whole_seconds",
 ]

@@ -40,3 +40,18 @@ def guarded_ratio(num: ColumnOrName, den: ColumnOrName, scale: float = 1.0, defa
 def round_half_up(c: ColumnOrName, digits: int) -> Column:
     """Round half away from zero to ``digits`` decimals."""
     return F.round(col(c), digits)
+
+
+def rounded_mean_of_integers(total: ColumnOrName, count: ColumnOrName, digits: int) -> Column:
+    """Exact mean of integers (``total / count``) rounded half away from zero to ``digits`` decimals.
+
+    Works in integer arithmetic, so a mean such as 1.005 rounds to 1.01 exactly, which a double
+    mean followed by ``round`` cannot promise.  NULL when ``count`` is 0 or NULL.
+    """
+    s, c = col(total).cast("long"), col(count).cast("long")
+    scale = 10**digits
+    num = F.abs(s) * F.lit(2 * scale) + c
+    den = c * F.lit(2)
+    magnitude = ((num - F.pmod(num, den)) / den).cast("long")
+    value = F.signum(s) * magnitude.cast("double") / F.lit(float(scale))
+    return F.when(c > 0, value)
