@@ -1,7 +1,7 @@
 """Readers and writers: Parquet tables, declared-schema CSV, raw text lines, SQL over named views."""
 
 from tablewright.sources.files import read_csv, read_lines, read_table, write_csv
-from tablewright.sources.sinks import output_location, work_root, write_table
+from tablewright.sources.sinks import output_location, source_tag, work_root, write_table
 from tablewright.sources.sql import run_sql
 
 __all__ = [
@@ -10,6 +10,7 @@ __all__ = [
     "read_lines",
     "read_table",
     "run_sql",
+    "source_tag",
     "work_root",
     "write_csv",
     "write_table",

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+_NULL_TOKEN = "\u0000"
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``source_dir``.
 
@@ -39,6 +42,10 @@ def read_csv(
     """
     reader = (
         spark.read.option("header", header)
+        # The parser reports an unquoted empty field as the null token and a quoted empty field
+        # as the empty value; a NUL token that never occurs in text keeps the two apart.
+        .option("nullValue", _NULL_TOKEN)
+        .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -55,15 +62,14 @@ def read_csv(
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> str:
     """Write ``df`` as headered UTF-8 CSV that ``read_csv`` reads back exactly.
 
-    Every value is quoted, NULL is an empty unquoted field and white space is kept.  The output
-    replaces whatever is at ``path``.  ``single_file`` funnels the rows through one task and is
+    NULL is an empty unquoted field, the empty string is ``""``, values holding a separator or a
+    quote are quoted, and white space is kept.  The output replaces whatever is at ``path``.  ``single_file`` funnels the rows through one task and is
     meant only for small exports handed to tools that expect one file.
     """
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
         .option("header", True)
-        .option("quoteAll", True)
         .option("escapeQuotes", True)
         .option("nullValue", "")
         .option("emptyValue", '""')

@@ -8,6 +8,7 @@ from the session and never changed here.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +46,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def source_tag(source: str) -> str:
+    """A short stable tag of an input location, so outputs of different inputs never mix."""
+    return hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
