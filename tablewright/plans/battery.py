@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import month_start, parse_date
 from tablewright.operators import best_group, summarize
+from tablewright.operators.results import first_tuple
 from tablewright.sources import read_csv
 
 
@@ -33,3 +34,8 @@ def monthly_battery_energy(df: DataFrame) -> DataFrame:
 def top_battery_type(monthly_df: DataFrame) -> DataFrame:
     """From the monthly table: the battery type with the most energy over all months (no row when empty)."""
     return best_group(monthly_df, ["battery_type"], F.sum("total_energy_kwh"), "total_energy_kwh")
+
+
+def top_battery_type_value(monthly_df: DataFrame) -> tuple:
+    """``(battery_type, total_energy_kwh)``, or ``("", 0.0)`` when there are no valid swaps."""
+    return first_tuple(top_battery_type(monthly_df), ["battery_type", "total_energy_kwh"], ("", 0.0))

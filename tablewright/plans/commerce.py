@@ -29,6 +29,7 @@ from tablewright.operators import (
     trend,
 )
 from tablewright.plans._sql import sql_date
+from tablewright.operators.results import as_list, first_tuple, first_value
 from tablewright.sources import output_location, read_csv, read_table, write_table
 
 TABLE = "txn_lines"
@@ -360,3 +361,26 @@ SELECT category, CAST(date_trunc('month', {sql_date('order_date')}) AS DATE) AS
 FROM txn_lines GROUP BY 1, 2"""
 
 CSV_LOAD_SQL = "SELECT * FROM txn_lines"
+
+
+# --------------------------------------------------------------------------- Python-value accessors
+
+
+def top_category_name(df: DataFrame) -> str | None:
+    """Name of the category with the most net revenue (``None`` on empty input)."""
+    return first_value(top_category_by_revenue(df), "category")
+
+
+def best_selling_product_value(df: DataFrame) -> tuple | None:
+    """``(product_id, total_qty)`` of the best-selling product (``None`` on empty input)."""
+    return first_tuple(best_selling_product(df), ["product_id", "total_qty"])
+
+
+def channel_list(df: DataFrame) -> list:
+    """Sorted distinct channels as a Python list."""
+    return as_list(list_channels(df), "channel")
+
+
+def late_delivery_count(df: DataFrame, max_days: int = ON_TIME_MAX_DAYS) -> int:
+    """Number of lines delivered more than ``max_days`` after shipping."""
+    return first_value(count_late_deliveries(df, max_days), "late_count", 0)

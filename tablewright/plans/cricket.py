@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import rounded_mean_of_integers
 from tablewright.operators import count_where, having
+from tablewright.operators.results import first_value
 
 PLAYER_COLUMNS = ["player_name", "country", "role", "age", "runs", "wickets"]
 
@@ -53,3 +54,8 @@ def role_summary(df: DataFrame) -> DataFrame:
         F.max("wickets").alias("MaxWickets"),
         F.count(F.lit(1)).alias("totalplayers"),
     )
+
+
+def player_count_value(df: DataFrame) -> int:
+    """Number of players, as an int."""
+    return first_value(player_count(df), "player_count", 0)

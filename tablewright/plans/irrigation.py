@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import month_start_date, parse_date
 from tablewright.operators import best_group, summarize
+from tablewright.operators.results import first_value
 from tablewright.sources import read_csv
 
 
@@ -33,3 +34,8 @@ def monthly_crop_water(df: DataFrame) -> DataFrame:
 def top_crop_by_month(df: DataFrame) -> DataFrame:
     """The crop with the most water over all months (despite the name), ties to the smaller crop."""
     return best_group(df, ["crop_type"], F.sum("liters_used"), "total_liters")
+
+
+def top_crop_name(df: DataFrame) -> str | None:
+    """Name of the crop with the most water."""
+    return first_value(top_crop_by_month(df), "crop_type")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import days_between, parse_date
 from tablewright.operators import count_by, top_rows
+from tablewright.operators.results import first_tuple
 from tablewright.sources import read_csv
 
 
@@ -38,3 +39,8 @@ def category_popularity(df: DataFrame) -> DataFrame:
 def top_category(popularity_df: DataFrame) -> DataFrame:
     """The most borrowed category, ties to the smaller name."""
     return top_rows(popularity_df, "borrows", 1, ["category"])
+
+
+def top_category_value(popularity_df: DataFrame) -> tuple | None:
+    """``(category, borrows)`` of the most borrowed category."""
+    return first_tuple(top_category(popularity_df), ["category", "borrows"])

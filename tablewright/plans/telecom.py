@@ -30,6 +30,7 @@ from tablewright.operators import (
     trend,
 )
 from tablewright.plans._sql import sql_date
+from tablewright.operators.results import as_list, first_tuple, first_value
 from tablewright.sources import output_location, read_table, write_table
 
 USAGE = "usage_events"
@@ -445,3 +446,26 @@ SELECT s.user_id, p.plan_name, CAST(COUNT(u.user_id) AS BIGINT) AS events, SUM(u
            AS risky_events
 FROM subscribers s LEFT JOIN rate_plans p ON s.plan_id = p.plan_id LEFT JOIN usage_events u ON u.user_id = s.user_id
 GROUP BY s.user_id, p.plan_name"""
+
+
+# --------------------------------------------------------------------------- Python-value accessors
+
+
+def most_used_plan_name(df: DataFrame) -> str | None:
+    """Plan with the most events."""
+    return first_value(most_used_plan(df), "plan")
+
+
+def top_device_name(df: DataFrame) -> str | None:
+    """Device type with the highest mean usage score."""
+    return first_value(top_device_by_usage_score(df), "device_type")
+
+
+def city_list(df: DataFrame) -> list:
+    """Sorted distinct cities as a Python list."""
+    return as_list(list_cities(df), "city")
+
+
+def heaviest_user_value(df: DataFrame) -> tuple | None:
+    """``(user_id, total_data_mb)`` of the heaviest user."""
+    return first_tuple(get_heaviest_user(df), ["user_id", "total_data_mb"])

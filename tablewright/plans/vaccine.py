@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import add_days, age_days, days_between, parse_date
 from tablewright.operators import count_where, require
+from tablewright.operators.results import first_value
 from tablewright.sources import read_csv
 
 REQUIRED = ("batch_id", "product_name", "manufacture_date", "expiry_date", "potency_pct")
@@ -52,3 +53,8 @@ def count_release_ready_batches(df: DataFrame) -> DataFrame:
 def stability_review(batches: DataFrame, low: float = 96, high: float = 99, as_of: str = "2026-01-01") -> DataFrame:
     """Complete batches in the potency window with their stability dates."""
     return add_stability_dates(filter_potency_range(drop_incomplete_batches(batches), low, high), as_of)
+
+
+def release_ready_count(df: DataFrame) -> int:
+    """Released batches with a potency reading, as an int."""
+    return first_value(count_release_ready_batches(df), "ready_count", 0)

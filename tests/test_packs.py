@@ -168,3 +168,18 @@ def test_commerce_and_telecom_row_rules(spark):
     flags = {r.user_id: r.is_risky for r in telecom.flag_network_risk(usage).collect()}
     assert flags == {1: True, 2: True, 3: None, 4: False}
     assert telecom.dropped_call_rate_by_plan(usage.withColumn("plan", F.lit("p"))).first().dropped_call_rate == 1.25
+
+
+def test_python_value_accessors(spark):
+    empty = spark.createDataFrame([], "city string, risk_score int")
+    assert kyc.city_highest_average_risk_value(empty) == ("", 0.0)
+    assert kyc.risk_score_statistics_dict(empty) == {"min_score": None, "max_score": None, "avg_score": None, "total_customers": 0}
+    lines = spark.createDataFrame(
+        [("Online", "Toys", "p1", 3, 2.0, 0.0), ("Store", "Toys", "p2", 3, 1.0, 0.5), (None, "Food", "p1", 1, 1.0, 0.0)],
+        "channel string, category string, product_id string, quantity int, unit_price double, discount_rate double",
+    )
+    assert commerce.channel_list(lines) == [None, "Online", "Store"]
+    assert commerce.top_category_name(lines) == "Toys"
+    assert commerce.best_selling_product_value(lines) == ("p1", 4)
+    monthly = spark.createDataFrame([], "battery_type string, swap_month timestamp_ntz, total_energy_kwh double")
+    assert battery.top_battery_type_value(monthly) == ("", 0.0)
