@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared work folder configured for the session.
 
-    Uses ``spark.checkpoint.dir`` or the SparkContext checkpoint directory.  Raises when neither
-    is configured, because a machine-local default would not be visible to other executors.
+    Uses ``spark.checkpoint.dir`` or the SparkContext checkpoint directory.  A ``local[...]``
+    session with neither gets a fresh temporary folder (everything runs on one machine there);
+    any other session raises, because a machine-local folder would not be visible to other
+    executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="tablewright-work-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "No shared work folder: set spark.checkpoint.dir (or call "
