@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.sources import work_root
 
@@ -13,3 +14,8 @@ def stored(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(work_root(df.sparkSession))
     return df.checkpoint()
+
+
+def lookup_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """Stored ``df`` marked for broadcast if it has at most ``rows`` rows, else left to a shuffle."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
