@@ -215,6 +215,20 @@ def near_duplicates(documents: DataFrame, *, width: int = SHINGLE_WORDS, min_per
     )
 
 
+def keep_first(documents: DataFrame, **limits) -> DataFrame:
+    """One row of ``documents`` for each group of near-duplicates, with its columns unchanged.
+
+    Of rows that share the kept ``doc_id`` one stays.  Rows without a ``doc_id`` stay unjudged.
+    """
+    named = documents.where("doc_id is not null")
+    found = near_duplicates(named, **limits)
+    repeated = found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    kept = stored(repeated.where("kept").select("doc_id", "n"))
+    once = named.join(kept.where("n = 1"), "doc_id", "left_semi").select(*documents.columns)
+    more = named.join(kept.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
+    return once.union(more).union(documents.where("doc_id is null"))
+
+
 def near_duplicates_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicates among all documents, on shingles of four words."""
     return near_duplicates(read_table(spark, source_dir, "documents"), width=4)

@@ -27,7 +27,8 @@ POOL_WINDOWS = 128
 VOCABULARY = "word_bpe_49k.json"
 
 _GAP = re.compile("[ \t-\r]+")
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 500_000
+_TEXTS_AT_ONCE = 256
 
 
 class WordTokenizer:
@@ -48,18 +49,19 @@ class WordTokenizer:
         done = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32).tobytes() for x in done]
 
-    def ids(self, text: str) -> np.ndarray:
-        """The ids of a whole text."""
-        if any(s in text for s in self._special):
-            return np.frombuffer(self._encode([text])[0], np.uint32)
-        words = _GAP.split(text)
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each whole text; words that are new to all of them are encoded together."""
+        plain = [not any(s in t for s in self._special) for t in texts]
+        split = [_GAP.split(t) if p else [] for t, p in zip(texts, plain)]
+        if len(self._known) > _KNOWN_WORDS:
+            self._known.clear()
         known = self._known
-        new = list({w for w in words if w not in known})
-        if len(known) + len(new) > _KNOWN_WORDS:
-            known.clear()
-            new = list(set(words))
+        new = list(set().union(*split).difference(known))
         known.update(zip(new, self._encode(new)))
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
+        return [
+            np.frombuffer(b"".join(map(known.__getitem__, words)) if p else self._encode([t])[0], np.uint32)
+            for t, p, words in zip(texts, plain, split)
+        ]
 
 
 def difference_windows(lengths: list[int], windows: int) -> list[list[int]]:
@@ -137,6 +139,7 @@ def pack_documents(
     from pyspark import TaskContext
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = WordTokenizer(vocabulary)
         sequence = TaskContext.get().partitionId() << 36
         most = capacity * pool_windows
@@ -157,9 +160,14 @@ def pack_documents(
             columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
             return pd.DataFrame(rows, columns=columns).astype({c: "int64" for c in columns[1:]})
 
+        def encoded(batch: pd.DataFrame) -> Iterator[tuple]:
+            for at in range(0, len(batch), _TEXTS_AT_ONCE):
+                part = batch.iloc[at : at + _TEXTS_AT_ONCE]
+                yield from zip(part["doc_id"].astype("Int64"), tokenizer.ids([t or "" for t in part["text"]]))
+
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = np.append(tokenizer.ids(text or ""), np.uint32(END_ID)).astype("<u4")
+            for doc_id, ids in encoded(batch):
+                ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
                 start, total = 0, len(ids)
                 while start < total:
                     # Long documents enter in parts of a window, so a window can hold any of them.
