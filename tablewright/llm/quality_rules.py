@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import stored
 from tablewright.llm.text import ASCII_SPACE, bind, words
 from tablewright.sources import read_table
 
@@ -159,20 +158,18 @@ def judge_quality(
     ``documents`` has ``doc_id`` and ``text``; ``trusted`` names trusted documents by ``doc_id``.
     ``base_failed`` marks texts with fewer than ``min_words`` words or with over
     ``max_repeat_percent`` percent of their words in repeated windows.  The others are kept if their
-    mean log-likelihood ratio reaches ``min_log_ratio``.  The corpus is read once: the counts and
-    hashed n-grams are stored in the session's checkpoint folder between counting and scoring.
+    mean log-likelihood ratio reaches ``min_log_ratio``.  The corpus is read twice, to count n-grams
+    and to score, since stored n-grams would take more room than the texts.
 
     NULL and empty texts have no words and fail.  Rows that repeat, also under one ``doc_id``, are
     judged one by one, and other columns of ``documents`` play no part.  Without trusted documents
     all ratios say the same, so the surface rules decide.  An empty table gives an empty result.
     """
     text = F.col("text")
-    counted = stored(
-        documents.select(
-            "doc_id",
-            F.struct(*[c.alias(name) for name, c in surface_statistics(text).items()]).alias("counts"),
-            hashed_ngrams(text).alias("buckets"),
-        )
+    counted = documents.select(
+        "doc_id",
+        F.struct(*[c.alias(name) for name, c in surface_statistics(text).items()]).alias("counts"),
+        hashed_ngrams(text).alias("buckets"),
     )
     weights = log_ratio_weights(counted, trusted).scalar()
     failed = (F.col("counts.n_words") < min_words) | (
