@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tablewright.functions._cols import ColumnOrName, col
 
 # A date text is accepted only in this exact shape (and only when it names a real calendar day).
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A timestamp text is accepted as "yyyy-MM-dd HH:mm:ss" or "yyyy-MM-ddTHH:mm:ss", without a zone.
 # Seconds stop at 59: a leap-second style "60" is not a real instant and must not roll over.
-ISO_TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
+ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 _UNIT_SECONDS = {"seconds": 1.0, "minutes": 60.0, "hours": 3600.0, "days": 86400.0}
 
@@ -44,8 +44,7 @@ def parse_timestamp(c: ColumnOrName) -> Column:
     Any other shape, or a time that does not exist on the calendar, gives NULL.
     """
     c = col(c)
-    part = [F.regexp_extract(c, ISO_TIMESTAMP_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), F.try_make_timestamp_ntz(*part))
+    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def date_of(c: ColumnOrName) -> Column:

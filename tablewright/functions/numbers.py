@@ -9,7 +9,7 @@ from tablewright.functions._cols import ColumnOrName, col
 
 # Numeric text accepted by int_from_text once surrounding spaces are trimmed: an optional sign,
 # digits, and an optional fraction ("12", "-3.9", "120.5", ".5").
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def int_from_text(c: ColumnOrName) -> Column:

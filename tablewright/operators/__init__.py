@@ -17,12 +17,11 @@ from tablewright.operators.aggregate import (
 from tablewright.operators.clean import conform, fill, keep_matching, require
 from tablewright.operators.joins import distinct_keys, enrich, lookup, mark_members, with_match, without_match
 from tablewright.operators.rank import latest_per_key, rank_by, rank_values
-from tablewright.operators.results import as_list, first_dict, first_tuple, first_value
+from tablewright.operators.results import first_dict, first_tuple, first_value
 from tablewright.operators.topk import best_group, top_groups, top_rows
 
 __all__ = [
     "approx_distinct_count_by",
-    "as_list",
     "best_group",
     "conform",
     "count_by",

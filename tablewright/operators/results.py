@@ -1,8 +1,7 @@
 """Accessors from a small result DataFrame to a Python value.
 
 These are the only functions in the library that collect rows to the driver.  Each one works on
-a result whose size is bounded by construction (one row, or a checked number of rows) and raises
-instead of silently truncating when that bound is exceeded.
+a result of one row.
 """
 
 from __future__ import annotations
@@ -12,8 +11,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-DEFAULT_MAX_ROWS = 100_000
-
 
 def first_value(df: DataFrame, column: str, empty: Any = None) -> Any:
     """The value of ``column`` in the first row, or ``empty`` when there is no row."""
@@ -31,11 +28,3 @@ def first_dict(df: DataFrame) -> dict[str, Any] | None:
     """The first row as a dict, or ``None`` when there is no row."""
     rows = df.take(1)
     return rows[0].asDict() if rows else None
-
-
-def as_list(df: DataFrame, column: str, max_rows: int = DEFAULT_MAX_ROWS) -> list[Any]:
-    """All values of ``column`` in the DataFrame's order; raises if there are more than ``max_rows``."""
-    rows = df.select(column).take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise ValueError(f"result has more than {max_rows} rows; write it out instead of collecting it")
-    return [r[0] for r in rows]

@@ -29,8 +29,8 @@ from tablewright.operators import (
     trend,
 )
 from tablewright.plans._sql import sql_date
-from tablewright.operators.results import as_list, first_tuple, first_value
-from tablewright.sources import output_location, read_csv, read_table, write_table
+from tablewright.operators.results import first_tuple, first_value
+from tablewright.sources import output_location, source_tag, read_csv, read_table, write_table
 
 TABLE = "txn_lines"
 
@@ -216,7 +216,7 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conform_lines_job(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
     """Read the declared 13-column table, conform it, write it (replacing a previous run), read it back."""
-    path = output_location(spark, "commerce_conform_lines", output_path)
+    path = output_location(spark, f"commerce_conform_lines-{source_tag(source_dir)}", output_path)
     write_table(conform_lines(read_lines_table(spark, source_dir)).select(*CONFORMED_COLUMNS), path)
     return spark.read.parquet(path)
 
@@ -299,6 +299,23 @@ def monthly_category_revenue_job(spark: SparkSession, source_dir: str) -> DataFr
     return monthly_category_revenue(_lines(spark, source_dir))
 
 
+def delivery_performance(df: DataFrame, max_days: int = ON_TIME_MAX_DAYS) -> DataFrame:
+    """Per region and order month: lines, delivered and on-time lines, on-time share, mean days."""
+    timed = flag_on_time_delivery(add_delivery_days(parse_dates(df)), max_days)
+    return timed.groupBy("region", month_start_date("order_date").alias("month")).agg(
+        F.count("*").alias("lines"),
+        F.count("delivery_days").alias("delivered_lines"),
+        F.count_if("is_on_time").alias("on_time_lines"),
+        F.try_divide(F.count_if("is_on_time"), F.count("delivery_days")).alias("on_time_rate"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
+    )
+
+
+def delivery_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each region's orders of a month were delivered."""
+    return delivery_performance(read_lines_table(spark, source_dir))
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 _NET = "quantity * unit_price * (1 - discount_rate)"
@@ -376,11 +393,15 @@ def best_selling_product_value(df: DataFrame) -> tuple | None:
     return first_tuple(best_selling_product(df), ["product_id", "total_qty"])
 
 
-def channel_list(df: DataFrame) -> list:
-    """Sorted distinct channels as a Python list."""
-    return as_list(list_channels(df), "channel")
-
 
 def late_delivery_count(df: DataFrame, max_days: int = ON_TIME_MAX_DAYS) -> int:
     """Number of lines delivered more than ``max_days`` after shipping."""
     return first_value(count_late_deliveries(df, max_days), "late_count", 0)
+
+DELIVERY_PERFORMANCE_SQL = f"""
+SELECT region, CAST(date_trunc('month', o) AS DATE) AS month, COUNT(*) AS lines, COUNT(days) AS delivered_lines,
+       COUNT(*) FILTER (WHERE days <= 5) AS on_time_lines,
+       COUNT(*) FILTER (WHERE days <= 5) / NULLIF(COUNT(days), 0) AS on_time_rate, AVG(days) AS avg_delivery_days
+FROM (SELECT region, {sql_date('order_date')} AS o,
+             date_diff('day', {sql_date('ship_date')}, {sql_date('delivery_date')}) AS days FROM txn_lines) t
+GROUP BY ALL"""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import rounded_mean_of_integers
 from tablewright.operators import count_where, having
 from tablewright.operators.results import first_value
+from tablewright.sources import read_table
 
 PLAYER_COLUMNS = ["player_name", "country", "role", "age", "runs", "wickets"]
 
@@ -59,3 +60,22 @@ def role_summary(df: DataFrame) -> DataFrame:
 def player_count_value(df: DataFrame) -> int:
     """Number of players, as an int."""
     return first_value(player_count(df), "player_count", 0)
+
+
+def player_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The number of players on file."""
+    return player_count(read_table(spark, source_dir, "players"))
+
+
+def roster_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All players by country, the oldest first, then by name and id."""
+    order = [F.asc_nulls_first("country"), F.desc_nulls_last("age"), F.asc_nulls_first("player_name"), F.asc("player_id")]
+    return roster(read_table(spark, source_dir, "players", ["player_id", "player_name", "country", "age"]), order)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+PLAYER_COUNT_SQL = "SELECT COUNT(*) AS player_count FROM players"
+ROSTER_SQL = """
+SELECT player_id, player_name, country, age FROM players
+ORDER BY country NULLS FIRST, age DESC NULLS LAST, player_name NULLS FIRST, player_id"""

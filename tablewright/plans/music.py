@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import month_start, parse_date
 from tablewright.operators import distinct_values, fill, top_groups
-from tablewright.operators.results import as_list
 from tablewright.sources import read_csv
 
 PUBLISHED = "Published"
@@ -44,8 +43,3 @@ def top_n_genres_by_streams(df: DataFrame, n: int) -> DataFrame:
     """Among Published tracks, the ``n`` genres with the most streams (ties to the smaller genre)."""
     published = df.filter(F.col("status") == PUBLISHED)
     return top_groups(published, ["genre"], F.sum("stream_count"), "total_streams", n)
-
-
-def published_artist_list(df: DataFrame) -> list:
-    """Sorted distinct published artists as a Python list."""
-    return as_list(unique_published_artists(df), "artist_name")

@@ -51,7 +51,9 @@ def load(spark: SparkSession, path: str) -> DataFrame:
 
 
 def add_total_amount(df: DataFrame) -> DataFrame:
-    """``total_amount = unit_price * quantity``, widened to long so it cannot overflow."""
+    """``total_amount = unit_price * quantity``, widened to long so it cannot overflow; kept if present."""
+    if "total_amount" in df.columns:
+        return df
     return df.withColumn("total_amount", F.col("unit_price").cast("long") * F.col("quantity").cast("long"))
 
 

@@ -30,8 +30,8 @@ from tablewright.operators import (
     trend,
 )
 from tablewright.plans._sql import sql_date
-from tablewright.operators.results import as_list, first_tuple, first_value
-from tablewright.sources import output_location, read_table, write_table
+from tablewright.operators.results import first_tuple, first_value
+from tablewright.sources import output_location, source_tag, read_table, write_table
 
 USAGE = "usage_events"
 PROFILES = "subscribers"
@@ -182,8 +182,9 @@ def list_cities(df: DataFrame) -> DataFrame:
 
 
 def top_n_risky_users(df: DataFrame, n: int) -> DataFrame:
-    """Among risky events, the ``n`` users with the most of them."""
-    risky = flag_network_risk(df).filter(F.col("is_risky"))
+    """Among risky events, the ``n`` users with the most of them; flags are added only when missing."""
+    flagged = df if "is_risky" in df.columns else flag_network_risk(df)
+    risky = flagged.filter(F.col("is_risky"))
     return top_groups(risky, ["user_id"], F.count(F.lit(1)), "risky_event_count", n)
 
 
@@ -262,7 +263,7 @@ def _typed_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conform_usage_job(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
     """Read the declared 12-column usage table, conform it, write it (replacing a previous run)."""
-    path = output_location(spark, "telecom_conform_usage", output_path)
+    path = output_location(spark, f"telecom_conform_usage-{source_tag(source_dir)}", output_path)
     usage = spark.read.schema(USAGE_SCHEMA).parquet(f"{source_dir}/{USAGE}.parquet")
     write_table(conform_usage(usage), path)
     return spark.read.parquet(path)
@@ -461,10 +462,6 @@ def top_device_name(df: DataFrame) -> str | None:
     return first_value(top_device_by_usage_score(df), "device_type")
 
 
-def city_list(df: DataFrame) -> list:
-    """Sorted distinct cities as a Python list."""
-    return as_list(list_cities(df), "city")
-
 
 def heaviest_user_value(df: DataFrame) -> tuple | None:
     """``(user_id, total_data_mb)`` of the heaviest user."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import elapsed, parse_timestamp
 from tablewright.operators import distinct_values, mean_by
-from tablewright.operators.results import as_list
 
 PRIORITY_CASES = ("Critical", "High")
 ACTIVE = "ACTIVE"
@@ -41,8 +40,3 @@ def list_active_departments(df: DataFrame) -> DataFrame:
 def wait_by_department(cases: DataFrame) -> DataFrame:
     """Mean wait per department over Critical and High cases."""
     return average_wait_by_department(filter_priority_cases(compute_wait_minutes(cases)))
-
-
-def active_department_list(df: DataFrame) -> list:
-    """Sorted distinct active departments as a Python list."""
-    return as_list(list_active_departments(df), "department")

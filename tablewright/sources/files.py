@@ -27,6 +27,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str, columns: list[st
     return df.select(*columns) if columns else df
 
 
+def table_source(source_dir: str, name: str) -> str:
+    """What a stream reads for the table ``name``: its one file, or the part files in its folder.
+
+    The last letter stands in brackets because a stream lists single files only for patterns.
+    """
+    return f"{source_dir}/{name}.parque[t]"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -46,6 +54,8 @@ def read_csv(
         # as the empty value; a NUL token that never occurs in text keeps the two apart.
         .option("nullValue", _NULL_TOKEN)
         .option("emptyValue", "")
+        # A quote inside a quoted value is doubled; a backslash is an ordinary character.
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -59,28 +69,6 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> str:
-    """Write ``df`` as headered UTF-8 CSV that ``read_csv`` reads back exactly.
-
-    NULL is an empty unquoted field, the empty string is ``""``, values holding a separator or a
-    quote are quoted, and white space is kept.  The output replaces whatever is at ``path``.  ``single_file`` funnels the rows through one task and is
-    meant only for small exports handed to tools that expect one file.
-    """
-    out = df.coalesce(1) if single_file else df
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("escapeQuotes", True)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    return path
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files at ``path``, header lines included, column ``value``.
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,24 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared work folder configured for the session.
 
-    Uses ``spark.checkpoint.dir`` or the SparkContext checkpoint directory.  A ``local[...]``
-    session with neither gets a fresh temporary folder (everything runs on one machine there);
-    any other session raises, because a machine-local folder would not be visible to other
-    executors.
+    That is ``spark.checkpoint.dir``, else the checkpoint folder of the Spark context, else the
+    session's warehouse folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tablewright-work-")
-        spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError(
-            "No shared work folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach, "
-            "or pass an explicit output path."
-        )
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return root or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def output_location(spark: SparkSession, name: str, path: str | None = None) -> str:
@@ -56,4 +42,4 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def source_tag(source: str) -> str:
     """A short stable tag of an input location, so outputs of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]

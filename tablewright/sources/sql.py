@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
-    """Register each keyword argument as a session view under its name and run ``text``.
+    """Run ``text`` with each keyword argument as a session view under its name.
 
-    Spark's own parser and optimizer handle the statement, so the plan is the same as the
-    equivalent DataFrame calls.  ``spark.sql`` also binds the DataFrames directly through its
-    ``kwargs`` form; views are used so the statement reads like ordinary SQL over named tables.
+    The statement is resolved at once, so the views are needed only for that moment.  Afterwards the
+    session's own views are as they were.
     """
+    own = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    replaced = {name: spark.table(name) for name in tables if name.lower() in own}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(text)
+    try:
+        return spark.sql(text)
+    finally:
+        for name in tables:
+            if name in replaced:
+                replaced[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)

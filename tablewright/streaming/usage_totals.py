@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import parse_date
 from tablewright.plans.telecom import USAGE, USAGE_SCHEMA
-from tablewright.sources import output_location, source_tag, write_table
+from tablewright.sources import output_location, source_tag, table_source, write_table
 
 
 def daily_totals(events: DataFrame) -> DataFrame:
@@ -70,6 +70,6 @@ def daily_data_stream_job(
     run = f"telecom_stream_daily_data-{source_tag(source_dir)}"
     out = output_location(spark, run, output_path)
     ckpt = checkpoint_path or output_location(spark, f"{run}-checkpoint")
-    query = start_daily_data_stream(spark, source_dir, out, ckpt, file_glob=f"{USAGE}.parquet")
+    query = start_daily_data_stream(spark, table_source(source_dir, USAGE), out, ckpt)
     query.awaitTermination()
     return spark.read.parquet(out).orderBy(F.col("event_date").asc_nulls_first())

@@ -109,9 +109,8 @@ def test_distinct_values_sorted_null_first(spark):
     assert [r.c for r in distinct_values(df, "c").collect()] == [None, "B", "a", "b"]
 
 
-def test_rank_with_materialized_input_is_the_same(spark):
+def test_rank_does_not_depend_on_the_number_of_ranges(spark):
     df = spark.createDataFrame([("a", 3.0), ("a", 3.0), ("a", 1.0), ("b", None), ("b", 2.0)], "k string, v double")
-    plain = sorted(rank_by(df, ["k"], "v", "r").collect(), key=str)
-    stored = sorted(rank_by(df, ["k"], "v", "r", materialize=True).collect(), key=str)
-    assert plain == stored
-    assert sorted((r.k, r.v, r.r) for r in plain if r.k == "a") == [("a", 1.0, 3), ("a", 3.0, 1), ("a", 3.0, 1)]
+    expected = [("a", 1.0, 3), ("a", 3.0, 1), ("a", 3.0, 1), ("b", 2.0, 1), ("b", None, 2)]
+    for buckets in (None, 2, 64):
+        assert sorted(map(tuple, rank_by(df, ["k"], "v", "r", buckets=buckets).collect()), key=str) == expected

@@ -178,7 +178,7 @@ def test_python_value_accessors(spark):
         [("Online", "Toys", "p1", 3, 2.0, 0.0), ("Store", "Toys", "p2", 3, 1.0, 0.5), (None, "Food", "p1", 1, 1.0, 0.0)],
         "channel string, category string, product_id string, quantity int, unit_price double, discount_rate double",
     )
-    assert commerce.channel_list(lines) == [None, "Online", "Store"]
+    assert [r.channel for r in commerce.list_channels(lines).collect()] == [None, "Online", "Store"]
     assert commerce.top_category_name(lines) == "Toys"
     assert commerce.best_selling_product_value(lines) == ("p1", 4)
     monthly = spark.createDataFrame([], "battery_type string, swap_month timestamp_ntz, total_energy_kwh double")

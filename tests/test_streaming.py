@@ -52,3 +52,13 @@ def test_latest_reading_stream_equals_batch_after_restart(spark, sf_small, scrat
     batch = monitoring.latest_reading_per_patient(monitoring.classify_readings(monitoring.type_observations(obs)))
     want = sorted(batch.collect(), key=str)
     assert got == want
+    assert len({r.patient_id for r in got}) == spark.read.parquet(out).count()
+
+
+def test_stream_jobs_read_a_table_of_part_files(spark, sf_small, scratch):
+    for name in ("usage_events", "observations"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    daily = usage_totals.daily_data_stream_job(spark, scratch)
+    assert daily.count() == telecom.daily_data_job(spark, sf_small).count()
+    newest = latest_readings.latest_reading_stream_job(spark, scratch)
+    assert sorted(newest.collect(), key=str) == sorted(monitoring.latest_reading_job(spark, sf_small).collect(), key=str)
