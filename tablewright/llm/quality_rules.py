@@ -19,6 +19,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 BUCKETS = 1 << 16
 MIN_LOG_RATIO = -0.4
+EVIDENCE = 2.0
 
 # Letters and digits form tokens, and so does each run of other visible characters.
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
@@ -114,8 +115,9 @@ def log_ratio_weights(ngrams: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with the array ``weights``: log(trusted / corpus) frequency of each hash bucket.
 
     ``ngrams`` has ``doc_id`` and ``buckets`` of every document; ``trusted`` names trusted documents
-    by ``doc_id``.  Counts are summed per task before they are shuffled.  One is added to every
-    count, so buckets that one side lacks stay finite.
+    by ``doc_id``.  Counts are summed per task before they are shuffled.  The corpus count is scaled to
+    the size of the trusted part, and ``EVIDENCE`` is added on both sides, so an n-gram seen once or
+    twice says little about a text.
     """
     named = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("named", F.lit(1))
     counts = (
@@ -136,11 +138,10 @@ def log_ratio_weights(ngrams: DataFrame, trusted: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("bucket", "corpus", "trusted"))).alias("counts"),
         )
     )
+    share = F.col("trusted") / F.greatest("corpus", F.lit(1))
     return row.select(
         F.transform(
-            "counts",
-            lambda c: F.log((c["trusted"] + 1) / (F.col("trusted") + BUCKETS))
-            - F.log((c["corpus"] + 1) / (F.col("corpus") + BUCKETS)),
+            "counts", lambda c: F.log((c["trusted"] + EVIDENCE) / (c["corpus"] * share + EVIDENCE))
         ).alias("weights")
     )
 
