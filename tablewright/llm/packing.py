@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import heapq
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,16 +28,18 @@ END_ID = 2
 POOL_WINDOWS = 128
 VOCABULARY = "word_bpe_49k.json"
 
-_GAP = re.compile("[ \t-\r]+")
-_KNOWN_WORDS = 500_000
+_MARKS = b"!#$%&*,.:;?"
+_KNOWN_WORDS = 1_000_000
 _TEXTS_AT_ONCE = 256
 
 
 class WordTokenizer:
     """Token ids of texts under a vocabulary that never joins words across white space.
 
-    The ids of a word do not depend on its neighbours, so frequent words are looked up instead of
-    being split again.  Texts that mention a special token go to the tokenizer whole.
+    The ids of a word do not depend on its neighbours, so known words are looked up instead of being
+    split again.  Upper case means nothing to the vocabulary, and marks behind a letter or digit are
+    tokens of their own, so "Word," is looked up as "word" and ",".  Texts that mention a special
+    token go to the tokenizer whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -43,27 +47,43 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         done = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in done]
+        return [array("I", x.ids).tobytes() for x in done]
+
+    def _learn(self, new: set[bytes]) -> None:
+        known, parts = self._known, {}
+        for word in new:
+            bare = word.rstrip(_MARKS)
+            parts[word] = (bare, word[len(bare) :]) if bare[-1:].isalnum() else (word, b"")
+        lacking = list(set(chain.from_iterable(parts.values())).difference(known))
+        known.update(zip(lacking, self._encode([x.decode() for x in lacking])))
+        known.update([(word, known[bare] + known[marks]) for word, (bare, marks) in parts.items()])
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each whole text; words that are new to all of them are encoded together."""
-        plain = [not any(s in t for s in self._special) for t in texts]
-        split = [_GAP.split(t) if p else [] for t, p in zip(texts, plain)]
+        same_case = [t.lower() if t.isascii() else t for t in texts]
+        plain = [not any(s in t for s in self._special) for t in same_case]
+        # As bytes, texts are split at ASCII white space only.
+        split = [t.encode().split() if p else [] for t, p in zip(same_case, plain)]
         if len(self._known) > _KNOWN_WORDS:
             self._known.clear()
-        known = self._known
-        new = list(set().union(*split).difference(known))
-        known.update(zip(new, self._encode(new)))
+        self._learn(set().union(*split).difference(self._known))
+        look_up = self._known.__getitem__
         return [
-            np.frombuffer(b"".join(map(known.__getitem__, words)) if p else self._encode([t])[0], np.uint32)
+            np.frombuffer(b"".join(map(look_up, words)) if p else self._encode([t])[0], np.uint32)
             for t, p, words in zip(texts, plain, split)
         ]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a Python worker, which keeps its known words from one task to the next."""
+    return WordTokenizer(path)
+
+
 def difference_windows(lengths: list[int], windows: int) -> list[list[int]]:
     """Deal items to ``windows`` lists of nearly equal total length (Karmarkar-Karp).
 
@@ -140,7 +160,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = WordTokenizer(vocabulary)
+        tokenizer = word_tokenizer(vocabulary)
         sequence = TaskContext.get().partitionId() << 36
         most = capacity * pool_windows
         pool: list[tuple] = []
