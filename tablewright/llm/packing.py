@@ -29,7 +29,7 @@ POOL_WINDOWS = 128
 VOCABULARY = "word_bpe_49k.json"
 
 _MARKS = b"!#$%&*,.:;?"
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 2_000_000
 _TEXTS_AT_ONCE = 256
 
 
@@ -43,23 +43,29 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        # For lower-case ASCII words, which normalizing leaves as they are.
+        self._ascii = Tokenizer.from_file(path)
+        self._ascii.normalizer = normalizers.Sequence([])
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        done = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in done]
+    def _encode(self, texts: list[str], ascii_words: bool = False) -> list[bytes]:
+        tokenizer = self._ascii if ascii_words else self._tokenizer
+        return [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: set[bytes]) -> None:
         known, parts = self._known, {}
         for word in new:
             bare = word.rstrip(_MARKS)
             parts[word] = (bare, word[len(bare) :]) if bare[-1:].isalnum() else (word, b"")
-        lacking = list(set(chain.from_iterable(parts.values())).difference(known))
-        known.update(zip(lacking, self._encode([x.decode() for x in lacking])))
+        lacking = set(chain.from_iterable(parts.values())).difference(known)
+        plain = [x for x in lacking if x.isascii()]
+        other = list(lacking.difference(plain))
+        known.update(zip(plain, self._encode([x.lower().decode() for x in plain], ascii_words=True)))
+        known.update(zip(other, self._encode([x.decode() for x in other])))
         known.update([(word, known[bare] + known[marks]) for word, (bare, marks) in parts.items()])
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
