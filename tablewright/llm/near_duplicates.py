@@ -3,8 +3,9 @@
 1. Each text becomes a set of hashed word shingles, 128 minima of it, and the lowest 2 bits of every
    minimum packed into four numbers.  Texts with equal sets form one class, shown by one document.
 2. Classes that share a band of five minima are candidates.  Each is compared with the smallest
-   document of the band by counting equal bit pairs, corrected for chance matches.  The pairs that
-   remain join classes to neighbourhoods.
+   document of the band by counting equal bit pairs, corrected for chance matches.  Those that are
+   not close to it are compared with the smallest among themselves, and so on until none is left.
+   The pairs that look alike join classes to neighbourhoods.
 3. Inside a neighbourhood all links are checked on the full sets.  Large neighbourhoods are dealt
    out in tiles, so no task holds more than a fixed number of shingles besides one text.
 
@@ -29,8 +30,12 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BANDS, BAND_ROWS = 25, 5
 MINIMA = 128
+# A class as close to a document as CLOSE_SIMILARITY has all its near-duplicates at NEIGHBOUR_SIMILARITY
+# of that document or above, so it needs no other partner in the band.
 NEIGHBOUR_SIMILARITY = 0.45
+CLOSE_SIMILARITY = 0.75
 TILE_SHINGLES = 2_000_000
+TILE_CLASSES = 10_000
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(0, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -109,18 +114,81 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (equal - 0.25) / 0.75
 
 
+def _tiles(node: str) -> Column:
+    """The tiles of ``node`` when its group is dealt into ``parts``: every two parts meet in one tile."""
+    part = F.pmod(F.xxhash64(node), F.col("parts")).cast("int")
+    return F.when(F.col("parts") == 1, F.array(F.lit("0"))).otherwise(
+        F.transform(
+            F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: x != part),
+            lambda x: F.concat_ws("-", F.least(x, part).cast("string"), F.greatest(x, part).cast("string")),
+        )
+    )
+
+
+def alike_in_band(rows: np.ndarray) -> np.ndarray:
+    """Pairs that join documents which look alike, from rows of a ``doc_id`` and its packed bits.
+
+    The smallest document is compared with all others; those not close to it stay for the next round.
+    Each document comes at most once, with the smallest one that it is joined to.
+    """
+    rows = rows[np.argsort(rows[:, 0])]
+    ids, bits = rows[:, 0], rows[:, 1:]
+    group = np.arange(len(ids))
+    left = group
+    while len(left) > 1:
+        first, left = left[0], left[1:]
+        unequal = bits[left] ^ bits[first]
+        unequal = np.bitwise_count((unequal | (unequal >> 1)) & _EVEN_BITS).sum(axis=1, dtype=np.int64)
+        similarity = (0.75 - unequal / MINIMA) / 0.75
+        joined = np.unique(np.append(group[left[similarity >= NEIGHBOUR_SIMILARITY]], group[first]))
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+        left = left[similarity < CLOSE_SIMILARITY]
+    return np.column_stack([ids, ids[group]])[group != np.arange(len(ids))]
+
+
 def neighbours(classes: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of classes that share a band and look alike; ``b`` is the band's smallest."""
+    """Pairs (``a``, ``b``) of classes that share a band and look alike; ``b`` is the smaller one.
+
+    All rows of a band meet its smallest document in a join, which takes large groups of near copies
+    apart.  The rows not close to it are compared band by band, in tiles if there are many.
+    """
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
     first = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(first, "band").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
+    pairs = (
+        banded.join(first, "band")
+        .where("doc_id != b")
+        .groupBy(F.col("doc_id").alias("a"), "b")
+        .agg(F.collect_list("band").alias("shared"))
+    )
     bits = classes.select("doc_id", "packed")
     x, y = bits.alias("x"), bits.alias("y")
-    return (
+    compared = stored(
         pairs.join(x, F.col("a") == F.col("x.doc_id"))
         .join(y, F.col("b") == F.col("y.doc_id"))
-        .where(estimated_similarity(F.col("x.packed"), F.col("y.packed")) >= NEIGHBOUR_SIMILARITY)
+        .select("a", "b", "shared", "x.packed", estimated_similarity(F.col("x.packed"), F.col("y.packed")).alias("s"))
+        .select("a", "b", "s", *[F.when(F.col("s") < CLOSE_SIMILARITY, F.col(c)).alias(c) for c in ("shared", "packed")])
+    )
+    apart = compared.select("a", F.explode("shared").alias("band"), "packed")
+    parts = apart.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    tiles = (
+        apart.join(parts.select("band", F.ceil(F.col("n") / TILE_CLASSES).cast("int").alias("parts")), "band")
+        .select("band", F.explode(_tiles("a")).alias("tile"), F.concat(F.array("a"), "packed").alias("row"))
+        .groupBy("band", "tile")
+        .agg(F.flatten(F.collect_list("row")).alias("rows"))
+        .select("rows")
+    )
+
+    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [alike_in_band(rows.reshape(-1, 5)) for rows in batch["rows"]]
+            if found:
+                yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    return (
+        compared.where(F.col("s") >= NEIGHBOUR_SIMILARITY)
         .select("a", "b")
+        .union(tiles.mapInPandas(alike, "a long, b long"))
     )
 
 
@@ -191,15 +259,8 @@ def near_duplicates(documents: DataFrame, *, width: int = SHINGLE_WORDS, min_per
     areas = components(neighbours(classes))
     members = stored(areas.join(classes.select(F.col("doc_id").alias("node"), "n_shingles"), "node"))
     parts = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    tiles = F.when(F.col("parts") == 1, F.array(F.lit("0"))).otherwise(
-        F.transform(
-            F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: x != part),
-            lambda x: F.concat_ws("-", F.least(x, part).cast("string"), F.greatest(x, part).cast("string")),
-        )
-    )
     dealt = members.join(parts, "root").select(
-        F.col("node").alias("doc_id"), F.col("root").alias("area"), F.explode(tiles).alias("tile")
+        F.col("node").alias("doc_id"), F.col("root").alias("area"), F.explode(_tiles("node")).alias("tile")
     )
     links = _checked_links(docs.join(dealt, "doc_id"), width, min_percent)
     roots = components(links)

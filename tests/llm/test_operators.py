@@ -87,6 +87,19 @@ def test_near_duplicates_equal_brute_force(spark, docs, monkeypatch, tile):
     assert sorted(r.doc_id for r in kept) == sorted({r.doc_id for r in got if r.kept})
 
 
+@pytest.mark.parametrize("tile", [10_000, 1])
+def test_near_duplicates_meet_behind_unlike_texts_of_shared_passages(spark, monkeypatch, tile):
+    monkeypatch.setattr(near_duplicates, "TILE_CLASSES", tile)
+    words = WORDS[:100]
+    lowest = np.array([near_duplicates.minima(near_duplicates.shingle_set(w, 1)) for w in words]).argmin(axis=0)
+    # Text k quotes the words that make up band k of the last two texts, and nothing else.
+    rows = [(k, " ".join(words[i] for i in lowest[5 * k : 5 * k + 5])) for k in range(near_duplicates.BANDS)]
+    rows += [(100, " ".join(words)), (101, " ".join([*words[:-4], "new", "end"]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table, width=1).collect()}
+    assert got == _components(rows, 1) and got[101] == 100
+
+
 def test_toxicity_finds_held_out_insults(spark):
     rows = [(i, text(i, 50) + (" zonk" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
