@@ -28,25 +28,18 @@ _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 def _repeated_words(word_array: Column) -> Column:
     """Number of words inside 3-word windows that occur at least twice.
 
-    Windows are compared by 61-bit hashes.  Most texts repeat none and stop there.  For the others,
-    window ``i`` of ``n`` becomes one number: its hash rounded down to a multiple of ``n``, plus
-    ``i``.  Sorting those numbers brings equal windows together and keeps their places.
+    Windows are compared by 64-bit hashes.  Most texts repeat none and stop there.  For the others,
+    sorting pairs of a hash and its place brings equal windows together.
     """
 
     def covered(hashes: Column) -> Column:
-        n = F.size(hashes)
-        placed = F.sort_array(F.transform(hashes, lambda h, i: h - F.pmod(h, n) + i))
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
 
         def repeated(p: Column) -> Column:
-            return bind(
-                F.transform(p, lambda x: x - F.pmod(x, n)),
-                lambda g: F.sort_array(
-                    F.transform(
-                        F.filter(p, lambda x, k: (g[k] == F.get(g, k - 1)) | (g[k] == F.get(g, k + 1))),
-                        lambda x: F.pmod(x, n),
-                    )
-                ),
-            )
+            def equal(x: Column, k: Column) -> Column:
+                return (x["hash"] == F.get(p, k - 1)["hash"]) | (x["hash"] == F.get(p, k + 1)["hash"])
+
+            return F.sort_array(F.transform(F.filter(p, equal), lambda x: x["at"]))
 
         # Each window covers three words, less what the next one covers again.
         return bind(
@@ -64,7 +57,7 @@ def _repeated_words(word_array: Column) -> Column:
             F.size(w) >= 4,
             F.transform(
                 F.sequence(F.lit(0), F.size(w) - 3),
-                lambda i: F.shiftright(F.xxhash64(w[i], w[i + 1], w[i + 2]), 3),
+                lambda i: F.xxhash64(w[i], w[i + 1], w[i + 2]),
             ),
         ),
     )

@@ -47,6 +47,15 @@ def test_surface_statistics_match_a_plain_count(docs):
         assert (row.s.n_words, row.s.word_chars, row.s.n_repeat_words) == (len(w), sum(map(len, w)), len(covered))
 
 
+def test_windows_with_close_hashes_are_told_apart(spark, monkeypatch):
+    def close(a, b, c):
+        return (a.cast("long") * 100 + b.cast("long") * 10 + c.cast("long")) * 8
+
+    monkeypatch.setattr(quality_rules.F, "xxhash64", close)
+    table = spark.createDataFrame([("1 2 3 4 5 1 2 3 6 7 8 9",)], "text string")
+    assert table.select(quality_rules.surface_statistics(F.col("text"))["n_repeat_words"]).first()[0] == 6
+
+
 def test_quality_rules_reject_what_trusted_texts_lack(spark):
     good = [(i, text(i, 80)) for i in range(60)]
     junk = [(100 + i, " %%% ".join(text(200 + i, 60).split())) for i in range(20)]
