@@ -16,7 +16,7 @@ from tablewright.functions.dates import (
     parse_timestamp,
     whole_seconds,
 )
-from tablewright.functions.numbers import guarded_ratio, int_from_text, ratio, round_half_up, rounded_mean_of_integers
+from tablewright.functions.numbers import exact_total, guarded_ratio, int_from_text, ratio, rounded_mean_of_integers
 from tablewright.functions.text import band, default, label, trim_spaces
 
 __all__ = [
@@ -29,6 +29,7 @@ __all__ = [
     "default",
     "elapsed",
     "epoch_seconds_of_date",
+    "exact_total",
     "format_date",
     "from_epoch",
     "guarded_ratio",
@@ -39,7 +40,6 @@ __all__ = [
     "parse_date",
     "parse_timestamp",
     "ratio",
-    "round_half_up",
     "rounded_mean_of_integers",
     "trim_spaces",
     "whole_seconds",

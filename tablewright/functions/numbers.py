@@ -37,9 +37,16 @@ def guarded_ratio(num: ColumnOrName, den: ColumnOrName, scale: float = 1.0, defa
     return F.when(d > 0, q).otherwise(F.lit(default))
 
 
-def round_half_up(c: ColumnOrName, digits: int) -> Column:
-    """Round half away from zero to ``digits`` decimals."""
-    return F.round(col(c), digits)
+def exact_total(c: ColumnOrName) -> Column:
+    """Sum of money amounts held as doubles, added up as decimals with six places.
+
+    A sum of doubles depends on the order of its rows in the last bits, so equal totals can come out
+    unequal.  This one doesn't.  NaN, infinite and very large amounts (10**22 and up) have no such decimal;
+    a total that holds one is a plain sum.
+    """
+    amount = col(c)
+    exact = amount.try_cast("decimal(28,6)")
+    return F.when(F.count(exact) == F.count(amount), F.sum(exact).cast("double")).otherwise(F.sum(amount))
 
 
 def rounded_mean_of_integers(total: ColumnOrName, count: ColumnOrName, digits: int) -> Column:

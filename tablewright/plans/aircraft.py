@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tablewright.functions import parse_date
 from tablewright.operators import rank_by, without_match
-from tablewright.sources import read_csv
+from tablewright.sources import declared, read_export
 
 MAINTENANCE_SCHEMA = StructType(
     [
@@ -20,10 +20,12 @@ MAINTENANCE_SCHEMA = StructType(
     ]
 )
 
+MAINTENANCE_EXPORT = declared(MAINTENANCE_SCHEMA, maintenance_date=parse_date)
 
-def load_maintenance_data(spark: SparkSession, path: str, schema: StructType = MAINTENANCE_SCHEMA) -> DataFrame:
-    """Declared-schema CSV with ``maintenance_date`` parsed."""
-    return read_csv(spark, path, schema).withColumn("maintenance_date", parse_date("maintenance_date"))
+
+def load_maintenance_data(spark: SparkSession, path: str) -> DataFrame:
+    """CSV maintenance records with ``maintenance_date`` parsed."""
+    return read_export(spark, path, MAINTENANCE_EXPORT)
 
 
 def join_aircraft_with_maintenance(aircraft_df: DataFrame, maintenance_df: DataFrame) -> DataFrame:

@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from tablewright.functions import month_start, parse_date
 from tablewright.operators import best_group, summarize
 from tablewright.operators.results import first_tuple
-from tablewright.sources import read_csv
+from tablewright.sources import read_export
+
+SWAP_EXPORT = {
+    "swap_id": "string",
+    "station_id": "string",
+    "battery_type": "string",
+    "energy_kwh": "double",
+    "swap_date": parse_date,
+    "status": "string",
+}
 
 
 def load_battery_swap_data(spark: SparkSession, path: str) -> DataFrame:
     """CSV swaps with ``swap_date`` parsed."""
-    return read_csv(spark, path).withColumn("swap_date", parse_date(F.col("swap_date").cast("string")))
+    return read_export(spark, path, SWAP_EXPORT)
 
 
 def add_swap_month(df: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from tablewright.functions import days_between, month_start_date, parse_date
+from tablewright.functions import days_between, exact_total, month_start_date, parse_date
 from tablewright.operators import (
     best_group,
     count_where,
@@ -190,7 +190,7 @@ def list_channels(df: DataFrame) -> DataFrame:
 
 def customer_rank_by_region(df: DataFrame) -> DataFrame:
     """Total net spend per region and customer, ranked within the region (1, 1, 3; NULL last)."""
-    totals = summarize(_net(df), ["region", "customer_id"], {"total_spend": F.sum("net_amount")})
+    totals = summarize(_net(df), ["region", "customer_id"], {"total_spend": exact_total("net_amount")})
     return rank_by(totals, ["region"], "total_spend", "spend_rank")
 
 
@@ -370,7 +370,8 @@ RETURNED_IN_REGION_SQL = f"SELECT * FROM ({_CONFORMED}) c WHERE returned = 'Y' A
 CUSTOMER_RANK_BY_REGION_SQL = f"""
 SELECT region, customer_id, total_spend,
        CAST(RANK() OVER (PARTITION BY region ORDER BY total_spend DESC NULLS LAST) AS INTEGER) AS spend_rank
-FROM (SELECT region, customer_id, SUM({_NET}) AS total_spend FROM txn_lines GROUP BY region, customer_id) t"""
+FROM (SELECT region, customer_id, CAST(SUM(CAST({_NET} AS DECIMAL(28, 6))) AS DOUBLE) AS total_spend
+      FROM txn_lines GROUP BY region, customer_id) t"""
 
 MONTHLY_CATEGORY_REVENUE_SQL = f"""
 SELECT category, CAST(date_trunc('month', {sql_date('order_date')}) AS DATE) AS month,

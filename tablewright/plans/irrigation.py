@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from tablewright.functions import month_start_date, parse_date
 from tablewright.operators import best_group, summarize
 from tablewright.operators.results import first_value
-from tablewright.sources import read_csv
+from tablewright.sources import read_export
+
+READING_EXPORT = {
+    "crop_type": "string",
+    "irrigation_date": parse_date,
+    "liters_used": "double",
+}
 
 
 def load_irrigation_data(spark: SparkSession, path: str) -> DataFrame:
     """CSV meter readings with ``irrigation_date`` parsed."""
-    return read_csv(spark, path).withColumn("irrigation_date", parse_date(F.col("irrigation_date").cast("string")))
+    return read_export(spark, path, READING_EXPORT)
 
 
 def with_month(df: DataFrame) -> DataFrame:

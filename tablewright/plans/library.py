@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 from tablewright.functions import days_between, parse_date
 from tablewright.operators import count_by, top_rows
 from tablewright.operators.results import first_tuple
-from tablewright.sources import read_csv
+from tablewright.sources import read_export
+
+LOAN_EXPORT = {
+    "category": "string",
+    "borrow_date": parse_date,
+    "return_date": parse_date,
+}
 
 
 def load_circulation_data(spark: SparkSession, path: str) -> DataFrame:
     """CSV loans with both dates parsed."""
-    df = read_csv(spark, path)
-    return df.withColumns({c: parse_date(F.col(c).cast("string")) for c in ("borrow_date", "return_date")})
+    return read_export(spark, path, LOAN_EXPORT)
 
 
 def with_late_days(df: DataFrame) -> DataFrame:

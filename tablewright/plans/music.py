@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import month_start, parse_date
 from tablewright.operators import distinct_values, fill, top_groups
-from tablewright.sources import read_csv
+from tablewright.sources import read_export
 
 PUBLISHED = "Published"
 DEFAULT_GENRE = "Uncategorized"
 
+TRACK_EXPORT = {
+    "track_id": "string",
+    "artist_name": "string",
+    "genre": "string",
+    "release_date": parse_date,
+    "status": "string",
+    "stream_count": "long",
+}
+
 
 def load_music_tracks(spark: SparkSession, path: str) -> DataFrame:
     """CSV tracks with ``release_date`` parsed."""
-    return read_csv(spark, path).withColumn("release_date", parse_date(F.col("release_date").cast("string")))
+    return read_export(spark, path, TRACK_EXPORT)
 
 
 def fill_missing_genre(df: DataFrame) -> DataFrame:

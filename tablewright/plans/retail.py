@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from tablewright.functions import age_days, format_date, parse_date
-from tablewright.sources import read_csv
+from tablewright.sources import declared, read_export
 
 RETAIL_SCHEMA = StructType(
     [
@@ -27,12 +27,13 @@ RETAIL_SCHEMA = StructType(
         StructField("discount", IntegerType()),
     ]
 )
+ORDER_EXPORT = declared(RETAIL_SCHEMA, order_date=parse_date)
 DISPLAY_FORMAT = "dd-MMM-yyyy"
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
     """The declared 12-column CSV with ``order_date`` parsed from ``yyyy-MM-dd``."""
-    return parse_order_date(read_csv(spark, path, RETAIL_SCHEMA))
+    return read_export(spark, path, ORDER_EXPORT)
 
 
 def parse_order_date(df: DataFrame) -> DataFrame:

@@ -6,15 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import having, mark_members, top_groups, top_rows
-from tablewright.sources import read_csv
+from tablewright.sources import read_export
 
 LOYAL_DISCOUNT = 0.10
 STANDARD_DISCOUNT = 0.07
 
+RIDE_EXPORT = {
+    "RideId": "string",
+    "CustomerID": "string",
+    "DriverID": "string",
+    "source": "string",
+    "destination": "string",
+    "distance": "double",
+    "earnings": "double",
+}
+
 
 def load_rides_csv(spark: SparkSession, path: str) -> DataFrame:
     """Rides from CSV."""
-    return read_csv(spark, path)
+    return read_export(spark, path, RIDE_EXPORT)
 
 
 def find_loyal_customers(df: DataFrame, n: int) -> DataFrame:

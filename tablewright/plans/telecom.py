@@ -31,7 +31,7 @@ from tablewright.operators import (
 )
 from tablewright.plans._sql import sql_date
 from tablewright.operators.results import first_tuple, first_value
-from tablewright.sources import output_location, source_tag, read_table, write_table
+from tablewright.sources import declared, output_location, read_export, read_table, source_tag, write_table
 
 USAGE = "usage_events"
 PROFILES = "subscribers"
@@ -64,6 +64,7 @@ PROFILE_SCHEMA = StructType(
     ]
 )
 PLAN_SCHEMA = StructType([StructField("plan_id", StringType()), StructField("plan_name", StringType())])
+USAGE_EXPORT = declared(USAGE_SCHEMA, event_date=parse_date)
 USAGE_COLUMNS = [f.name for f in USAGE_SCHEMA.fields]
 
 # Weights of the usage score: data counts fully, voice minutes half, each SMS a tenth.
@@ -76,6 +77,11 @@ DROPPED_CALL_THRESHOLD = 2
 # --------------------------------------------------------------------------- row-level steps
 
 
+def load_data(spark: SparkSession, path: str) -> DataFrame:
+    """Usage events of a CSV export, ``event_date`` parsed."""
+    return read_export(spark, path, USAGE_EXPORT)
+
+
 def parse_event_date(df: DataFrame) -> DataFrame:
     """``event_date`` from exact ``yyyy-MM-dd`` text; anything else is NULL."""
     return df.withColumn("event_date", parse_date("event_date"))

@@ -10,17 +10,25 @@ from pyspark.sql import functions as F
 from tablewright.functions import add_days, age_days, days_between, parse_date
 from tablewright.operators import count_where, require
 from tablewright.operators.results import first_value
-from tablewright.sources import read_csv
+from tablewright.sources import read_export
 
 REQUIRED = ("batch_id", "product_name", "manufacture_date", "expiry_date", "potency_pct")
 REVIEW_AFTER_DAYS = 30
 RELEASED = "RELEASED"
 
+BATCH_EXPORT = {
+    "batch_id": "string",
+    "product_name": "string",
+    "manufacture_date": parse_date,
+    "expiry_date": parse_date,
+    "potency_pct": "double",
+    "release_status": "string",
+}
+
 
 def load_vaccine_batches(spark: SparkSession, path: str) -> DataFrame:
     """CSV batches with both dates parsed."""
-    df = read_csv(spark, path)
-    return df.withColumns({c: parse_date(F.col(c).cast("string")) for c in ("manufacture_date", "expiry_date")})
+    return read_export(spark, path, BATCH_EXPORT)
 
 
 def drop_incomplete_batches(df: DataFrame) -> DataFrame:

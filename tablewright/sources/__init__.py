@@ -1,12 +1,18 @@
 """Readers and writers: Parquet tables, declared-schema CSV, raw text lines, SQL over named views."""
 
+from tablewright.sources.exports import REPORT_SCHEMA, Export, declared, publish_export, read_export
 from tablewright.sources.files import read_csv, read_lines, read_table, table_source
 from tablewright.sources.sinks import output_location, source_tag, work_root, write_table
 from tablewright.sources.sql import run_sql
 
 __all__ = [
+    "REPORT_SCHEMA",
+    "Export",
+    "declared",
     "output_location",
+    "publish_export",
     "read_csv",
+    "read_export",
     "read_lines",
     "read_table",
     "run_sql",

@@ -41,10 +41,13 @@ def read_csv(
     schema: StructType | str | None = None,
     *,
     header: bool = True,
+    infer: bool = True,
     multi_line: bool = False,
 ) -> DataFrame:
     """Read headered CSV, with a declared schema when one is given (inference otherwise).
 
+    Without ``infer``, fields that no schema declares stay text under the names of the header.
+
     An empty unquoted field is NULL and a quoted empty field is the empty string, so text padding
     and blanks survive a write and read round trip.  Leading and trailing white space is kept.
     """
@@ -65,7 +68,7 @@ def read_csv(
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", True)
     else:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", infer)
     return reader.csv(path)
 
 
