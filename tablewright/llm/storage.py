@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +21,10 @@ def stored(df: DataFrame) -> DataFrame:
 def lookup_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
     """Stored ``df`` marked for broadcast if it has at most ``rows`` rows, else left to a shuffle."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def stored_table(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet in the shared work folder, for large columns that later steps read apart."""
+    path = f"{work_root(df.sparkSession)}/tablewright/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
