@@ -4,15 +4,15 @@ Where a token of both tokenizers ends at the same byte, the text is cut; between
 tokens that cover the same bytes.  The alignment of a stretch of text is a ``Fragment``: tokens up to its
 first cut, closed groups, and tokens after its last cut.  Joining fragments is associative, so stretches can
 be aligned in any order and on any machine.  Long documents use this: their parts are spread over tasks and
-joined in a tree.  Within a part, words align by themselves, and those already seen are looked up.
+joined in a tree.
 """
 
 from __future__ import annotations
 
-import json
+import base64
 import os
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -24,18 +24,18 @@ from pyspark.sql import functions as F
 from tablewright.llm.storage import lookup_side, stored, stored_table
 from tablewright.sources import read_table
 
-BYTE_VOCABULARY = "byte_bpe_50k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 PART_CHARS = 1 << 16
 FRAGMENTS_AT_ONCE = 16
+MOST_IDS = 1 << 16  # of a vocabulary; a link is one number, first id * MOST_IDS + second id
 
-_KNOWN_WORDS = 500_000
-_PAIR_BASE = 1 << 20  # a link is one number: first id * _PAIR_BASE + second id
 _BYTE_PIECE = re.compile("<0x[0-9A-F]{2}>")
 
 # Both tokenizers start anew at a single space between two other characters that are no white space.
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
-_ODD_SPACE = re.compile(r"(?:^|\s) | (?:\s|$)")
+# How the byte-level vocabulary splits text before it looks for tokens.
+_WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _FRAGMENT = (
     "n_a long, n_b long, n_groups long, head_a string, head_b string, groups string, tail_a string, tail_b string, "
@@ -95,98 +95,77 @@ def join_fragments(parts: Iterable[Fragment]) -> Fragment:
     )
 
 
-def align_tokens(a: Sequence[tuple[int, int]], b: Sequence[tuple[int, int]]) -> Fragment:
-    """The fragment of two token streams, given as pairs of an id and the byte at which it ends."""
-    groups, links, open_a, open_b, j = [], [], [], [], 0
-    for id_a, end in a:
-        open_a.append(str(id_a))
-        while j < len(b) and b[j][1] <= end:
-            open_b.append(str(b[j][0]))
-            j += 1
-        if j and b[j - 1][1] == end and open_b:
-            links.append(id_a * _PAIR_BASE + b[j - 1][0])
-            groups.append((",".join(open_a), ",".join(open_b)))
-            open_a, open_b = [], []
-    tail = ",".join(open_a), ",".join(open_b + [str(i) for i, _ in b[j:]])
-    if not groups:
-        return Fragment(len(a), len(b), 0, *tail)
-    closed = ";".join("|".join(g) for g in groups[1:])
-    return Fragment(len(a), len(b), len(groups), *groups[0], closed, *tail, tuple(links))
-
-
-def _byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in a byte-level vocabulary.
+def _spelled(sides: list[tuple[np.ndarray, np.ndarray]]) -> str:
+    """Groups as text, from the ids of each side and the places of the last token of each group.
 
-    Printable bytes stand for themselves; the others take the code points from 256 on, in order.
+    Every token is looked up with the sign behind it, and goes to its place among all tokens of both sides.
     """
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [x for x in range(256) if x not in shown]
-    return {chr(x): x for x in shown} | {chr(256 + i): x for i, x in enumerate(hidden)}
+    (a, last_a), (b, last_b) = sides
+    words = np.empty(len(a) + len(b), object)
+    for ids, last, before, sign in ((a, last_a, np.append(0, last_b + 1), "|"), (b, last_b, last_a + 1, ";")):
+        sizes = np.diff(last, prepend=-1)
+        texts = _id_texts(",")[ids]
+        texts[last] = _id_texts(sign)[ids[last]]
+        words[np.arange(len(ids)) + np.repeat(before[: len(last)], sizes)] = texts
+    return "".join(words.tolist())[:-1]
+
+
+@lru_cache(maxsize=3)
+def _id_texts(sign: str) -> np.ndarray:
+    """Every possible id as text, with ``sign`` behind it."""
+    return np.array([f"{i}{sign}" for i in range(MOST_IDS)], object)
+
+
+def align_tokens(a: np.ndarray, ends_a: np.ndarray, b: np.ndarray, ends_b: np.ndarray) -> Fragment:
+    """The fragment of two token streams: their ids, and the bytes at which the tokens end."""
+    near = np.minimum(np.searchsorted(ends_b, ends_a), max(len(b) - 1, 0))
+    last_a = np.flatnonzero(ends_b[near] == ends_a) if len(b) else near[:0]
+    last_b = near[last_a]
+    stop_a, stop_b = (last_a[-1] + 1, last_b[-1] + 1) if len(last_a) else (0, 0)
+    tail = ",".join(map(str, a[stop_a:])), ",".join(map(str, b[stop_b:]))
+    if not len(last_a):
+        return Fragment(len(a), len(b), 0, *tail)
+    first, _, rest = _spelled([(a[:stop_a], last_a), (b[:stop_b], last_b)]).partition(";")
+    links = a[last_a].astype(np.int64) * MOST_IDS + b[last_b]
+    return Fragment(len(a), len(b), len(links), *first.split("|"), rest, *tail, links)
 
 
-class WordAligner:
-    """Aligns words under a byte-level vocabulary (a) and a SentencePiece one (b), and remembers them."""
+class TokenAligner:
+    """Aligns texts under a byte-level vocabulary (a) and a SentencePiece one (b)."""
 
     def __init__(self, byte_vocabulary: str, piece_vocabulary: str) -> None:
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self._a = Tokenizer.from_file(byte_vocabulary)
-        self._a.encode_special_tokens = True
+        with open(byte_vocabulary, "rb") as file:
+            ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, file)}
+        self._a = tiktoken.Encoding("bytes", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._b = sentencepiece.SentencePieceProcessor(model_file=piece_vocabulary)
-        letters = _byte_letters()
-        with open(byte_vocabulary, encoding="utf-8") as file:
-            special = {t["content"] for t in json.load(file)["added_tokens"]}
-        self._bytes_a = {
-            i: t.encode() if t in special else bytes(letters[x] for x in t) for t, i in self._a.get_vocab().items()
-        }
         pieces = [self._b.id_to_piece(i) for i in range(self._b.vocab_size())]
+        self._bytes_a = [token for token, _ in sorted(ranks.items(), key=lambda r: r[1])]
         self._bytes_b = [
             bytes([int(p[3:5], 16)]) if _BYTE_PIECE.fullmatch(p) else p.replace("▁", " ").encode() for p in pieces
         ]
-        self._known: dict[str, tuple] = {}
-
-    def _align(self, word: str, ids_a: list[int], ids_b: list[int]) -> Fragment:
-        a, b = [self._bytes_a[i] for i in ids_a], [self._bytes_b[i] for i in ids_b]
-        text = b" " + word.encode()
-        if b"".join(a) != text or b"".join(b) != text:
-            return Fragment(equal=False)
-        ends_a, ends_b = np.cumsum(list(map(len, a))).tolist(), np.cumsum(list(map(len, b))).tolist()
-        return align_tokens(list(zip(ids_a, ends_a)), list(zip(ids_b, ends_b)))
-
-    def _learn(self, words: list[str]) -> None:
-        of_a = self._a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        for word, a, ids_b in zip(words, of_a, self._b.encode(words, num_threads=1)):
-            f = self._align(word, a.ids, ids_b)
-            # Both tokenizers end with the word, so it has a cut there and no tail.
-            whole = ";".join(filter(None, [f"{f.head_a}|{f.head_b}", f.groups]))
-            self._known[word] = (f.n_a, f.n_b, f.n_groups, whole, np.array(f.links, np.int64).tobytes(), f.equal)
+        self._sizes_a, self._sizes_b = (np.array(list(map(len, x))) for x in (self._bytes_a, self._bytes_b))
 
     def fragments(self, texts: list[str]) -> list[Fragment]:
         """The fragment of a space and each text, none of which is empty."""
-        split = [
-            [w[1:] for w in _WORD_START.split(" " + t)] if _ODD_SPACE.search(t) else t.split(" ") for t in texts
-        ]
-        if len(self._known) > _KNOWN_WORDS:
-            self._known.clear()
-        self._learn(list(set().union(*split).difference(self._known)))
-        return [self._joined(words) for words in split]
+        return [self._aligned(t, b) for t, b in zip(texts, self._b.encode(texts, num_threads=1))]
 
-    def _joined(self, words: list[str]) -> Fragment:
-        n_a, n_b, n_groups, groups, links, equal = zip(*map(self._known.__getitem__, words))
-        if not all(equal):
-            return Fragment(equal=False)
-        first, _, rest = ";".join(groups).partition(";")
-        head_a, head_b = first.split("|")
-        joined = np.frombuffer(b"".join(links), np.int64)
-        return Fragment(sum(n_a), sum(n_b), sum(n_groups), head_a, head_b, rest, links=joined)
+    def _aligned(self, text: str, ids_b: list[int]) -> Fragment:
+        text = " " + text
+        ids_a, whole = self._a.encode_ordinary(text), text.encode()
+        for ids, known in ((ids_a, self._bytes_a), (ids_b, self._bytes_b)):
+            if b"".join(map(known.__getitem__, ids)) != whole:
+                return Fragment(equal=False)
+        a, b = np.array(ids_a), np.array(ids_b)
+        return align_tokens(a, np.cumsum(self._sizes_a[a]), b, np.cumsum(self._sizes_b[b]))
 
 
 @lru_cache(maxsize=1)
-def word_aligner(byte_vocabulary: str, piece_vocabulary: str) -> WordAligner:
-    """The aligner of a Python worker, which keeps its known words from one task to the next."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return WordAligner(byte_vocabulary, piece_vocabulary)
+def token_aligner(byte_vocabulary: str, piece_vocabulary: str) -> TokenAligner:
+    """The aligner of a Python worker, which serves one task after the other."""
+    return TokenAligner(byte_vocabulary, piece_vocabulary)
 
 
 def cut_text(text: str, size: int) -> list[str]:
@@ -206,10 +185,10 @@ def _with_fragments(rows: DataFrame, vocabularies: tuple[str, str]) -> DataFrame
     keys = [c for c in rows.columns if c != "text"]
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = word_aligner(*vocabularies)
+        aligner = token_aligner(*vocabularies)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
+            for at in range(0, len(batch), 128):
+                part = batch.iloc[at : at + 128]
                 found = pd.DataFrame(aligner.fragments(part["text"].tolist()), columns=Fragment._fields)
                 yield pd.concat([part[keys].reset_index(drop=True), found], axis=1)
 
@@ -283,16 +262,16 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """``link``, the ``count`` of its pair of ids in the whole corpus, and whether that is the highest of
     its second id (``best``, ties included)."""
     counts = stored(aligned.select(F.explode("links").alias("link")).groupBy("link").count())
-    second = (F.col("link") % _PAIR_BASE).alias("second")
+    second = (F.col("link") % MOST_IDS).alias("second")
     highest = counts.groupBy(second).agg(F.max("count").alias("highest"))
-    joined = counts.withColumn("second", F.col("link") % _PAIR_BASE).join(highest, "second")
+    joined = counts.withColumn("second", F.col("link") % MOST_IDS).join(highest, "second")
     return joined.select("link", "count", (F.col("count") == F.col("highest")).alias("best"))
 
 
 def split_links(links: DataFrame) -> DataFrame:
     """``links`` with the two ids of ``link`` as ``id_a`` and ``id_b``."""
     return links.withColumns(
-        {"id_a": F.floor(F.col("link") / _PAIR_BASE), "id_b": F.col("link") % _PAIR_BASE}
+        {"id_a": F.floor(F.col("link") / MOST_IDS), "id_b": F.col("link") % MOST_IDS}
     ).drop("link")
 
 
