@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 TABLES = (
     "txn_lines usage_events subscribers rate_plans settlements merchants observations patients "
     "impressions campaigns delivery_trips kyc_customers customer supplier part orders lineitem "
-    "events nation region crew_payments field_inspections players"
+    "events nation region crew_payments field_inspections players plan_changes"
 ).split()
 
 

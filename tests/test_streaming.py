@@ -7,7 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from tablewright.plans import monitoring, telecom
-from tablewright.streaming import latest_readings, usage_totals
+from tablewright.streaming import campaign_spend, latest_readings, usage_totals
+from tests.compare import assert_same
 
 
 def _split(df, folder: str, parts: int, key: str) -> list[str]:
@@ -52,7 +53,7 @@ def test_latest_reading_stream_equals_batch_after_restart(spark, sf_small, scrat
     batch = monitoring.latest_reading_per_patient(monitoring.classify_readings(monitoring.type_observations(obs)))
     want = sorted(batch.collect(), key=str)
     assert got == want
-    assert len({r.patient_id for r in got}) == spark.read.parquet(out).count()
+    assert len({r.patient_id for r in got}) == len(got)
 
 
 def test_stream_jobs_read_a_table_of_part_files(spark, sf_small, scratch):
@@ -62,3 +63,63 @@ def test_stream_jobs_read_a_table_of_part_files(spark, sf_small, scratch):
     assert daily.count() == telecom.daily_data_job(spark, sf_small).count()
     newest = latest_readings.latest_reading_stream_job(spark, scratch)
     assert sorted(newest.collect(), key=str) == sorted(monitoring.latest_reading_job(spark, sf_small).collect(), key=str)
+
+
+def test_upsert_rewrites_only_the_parts_of_changed_patients(spark, scratch):
+    out = os.path.join(scratch, "table")
+    columns = ", ".join(f"{c} string" for c in latest_readings.READING_COLUMNS)
+
+    def batch(*rows):
+        return spark.createDataFrame([(o, p, t, "1", "1", "OK", "Normal") for o, p, t in rows], columns)
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(out) for f in names if f.endswith(".parquet")}
+
+    latest_readings.upsert_readings(batch(("1", "a", "1"), ("2", "b", "1"), ("3", None, "1")), 0, out)
+    before = files()
+    for _ in range(2):  # the second time as after a restart
+        latest_readings.upsert_readings(batch(("4", "a", "2")), 1, out)
+        got = {(r.patient_id, r.observation_id) for r in latest_readings.read_latest_table(spark, out).collect()}
+        assert got == {("a", "4"), ("b", "2"), (None, "3")}
+        assert before <= files() and len(files()) == len(before) + 1
+    latest_readings.upsert_readings(batch(("5", "a", "3")), 2, out)
+    assert latest_readings.read_latest_table(spark, out).where("patient_id = 'a'").first().observation_id == "5"
+    assert len(files()) == len(before) + 1
+
+
+def test_daily_spend_closes_days_and_corrects_them(spark, scratch):
+    out = os.path.join(scratch, "spend")
+    schema = "campaign_id string, impression_ts string, spend_amount double, delivery_status string"
+
+    def add(number, *rows):
+        df = spark.createDataFrame([(c, t, s, "DELIVERED") for c, t, s in rows], schema)
+        campaign_spend.add_batch(df.withColumn("impression_ts", F.col("impression_ts").cast("timestamp_ntz")), number, out)
+
+    def result():
+        return {(r.campaign_id, r.day.day): tuple(r)[2:] for r in campaign_spend.read_daily_spend(spark, out).collect()}
+
+    # The last instant at which the first day stays open, then the first at which it may be closed.
+    add(0, ("a", "2025-03-01 10:00:00", 1.0), (None, "2025-03-03 23:59:59", None))
+    add(1, ("a", "2025-03-01 11:00:00", 2.0), ("a", "2025-03-04 00:00:00", 4.0))
+    assert result() == {("a", 1): (2, 3.0, 0), (None, 3): (1, None, 0), ("a", 4): (1, 4.0, 0)}
+    assert spark.read.parquet(f"{out}/state/1/open").where("day = '2025-03-01'").isEmpty()
+    for _ in range(2):  # the second time as after a restart
+        add(2, ("a", "2025-03-01 12:00:00", 8.0), ("a", "2025-03-02 12:00:00", 16.0))
+        assert result()[("a", 1)] == (3, 11.0, 1) and result()[("a", 2)] == (1, 16.0, 0)
+    add(3)
+    assert result()[("a", 1)] == (3, 11.0, 1)
+
+
+def test_daily_spend_stream_equals_the_whole_table_after_a_restart(spark, sf_small, scratch):
+    impressions = spark.read.parquet(f"{sf_small}/impressions.parquet")
+    staged = _split(impressions, os.path.join(scratch, "staged"), 3, "impression_id")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for i, part in enumerate(staged):
+        os.rename(part, os.path.join(landing, f"batch-{i}"))
+        if i:
+            campaign_spend.start_daily_spend_stream(spark, landing + "/*", out, ckpt).awaitTermination()
+    got = campaign_spend.read_daily_spend(spark, out)
+    assert not got.where("late_impressions > 0").isEmpty()
+    assert_same(got.drop("late_impressions"), sf_small, campaign_spend.DAILY_SPEND_SQL)
