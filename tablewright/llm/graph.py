@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.storage import stored
 
 
+def pointed_down(edges: DataFrame) -> DataFrame:
+    """Fewer edges with the same components: those of each node to smaller ones now lead to the smallest.
+
+    A node with many smaller neighbours keeps one edge, and the neighbours get one to the smallest of them.
+    """
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    lowest = down.withColumn("low", F.min("b").over(Window.partitionBy("a")))
+    return lowest.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b")).where("a != b").distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it reaches, for every node of ``edges`` (a, b).
 
@@ -15,7 +25,7 @@ def components(edges: DataFrame) -> DataFrame:
     own root, so paths shorten by half or more.  Edges and roots stay distributed; a node with very
     many edges is summed per task first.
     """
-    edges = edges.select("a", "b").where("a != b")
+    edges = stored(pointed_down(pointed_down(edges)))
     both = stored(edges.union(edges.select("b", "a")).distinct())
     roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
         "node", F.least("node", "low").alias("root")
