@@ -1,10 +1,9 @@
 """Personal data: find protected values, and the terms that give them away.
 
-E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern.  Terms that
-stand next to such a value are then weighed by corpus co-occurrence: a term discloses a value if it
-stands next to it in several different contexts and hardly occurs elsewhere, so that seeing the
-term tells who is meant.  Disclosing terms are treated as personal data wherever they occur.  All
-steps are native column expressions.
+E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern.  The words
+of the same texts are then weighed by corpus co-occurrence: a term discloses a value if it comes with it
+in different texts and hardly occurs elsewhere, so that seeing the term tells who is meant.  Disclosing
+terms are treated as personal data wherever they occur.  All steps are native column expressions.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import lookup_side, stored
+from tablewright.llm.storage import lookup_side, stored, stored_table
 from tablewright.llm.text import bind, words
 from tablewright.sources import read_table
 
@@ -26,11 +25,14 @@ CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
 TERM = "term"
+# Words on each side that make up the passage around a value.
 NEAR_WORDS = 3
-MIN_CONTEXTS = 3
 MIN_SHARE = 0.5
 MIN_BITS = 8.0
+COPY_SIGNS = 8
+MOST_TERMS = 5000
 
+_TOLD, _ID = "__told", "__id"
 _SPANS = "array<struct<start:int,end:int,value:string,near:string>>"
 
 
@@ -103,58 +105,100 @@ def _values(text: Column, kind: str) -> Column:
     return F.when(F.contains(text, F.lit(sign)), spans).otherwise(F.array().cast(_SPANS))
 
 
-def find_values(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and one array of spans for each of ``email``, ``ip``, ``card`` and ``phone``."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return documents.select("doc_id", *[_values(text, kind).alias(kind) for kind in KINDS])
-
-
 def terms(text: Column) -> Column:
     """The distinct lower-case words of ``text``, stripped of punctuation, that have a letter."""
     bare = F.transform(words(text), lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
     return F.array_distinct(F.filter(bare, lambda w: F.regexp(w, F.lit(r"\p{L}"))))
 
 
-def disclosing_terms(
-    documents: DataFrame,
-    values: DataFrame,
-    *,
-    min_contexts: int = MIN_CONTEXTS,
-    min_share: float = MIN_SHARE,
-    min_bits: float = MIN_BITS,
-) -> DataFrame:
-    """``term`` of each word that gives a protected value away.
+def _context_signs(near: Column, words_of_text: Column) -> Column:
+    """Numbers of which texts with the same passage, and near copies of a text, share at least one.
 
-    A term must stand next to the value in ``min_contexts`` different contexts (copies of a passage
-    count once), which make up ``min_share`` of all documents with the term, and must make the value
-    2 ** ``min_bits`` times as likely as it is in the whole corpus.
+    The first stands for the words around a value, each other one for three minima of the text's words.
     """
-    spans = values.select(F.explode(F.concat(*KINDS)).alias("s")).select("s.value", "s.near")
-    total = documents.agg(F.count("*").alias("n")).scalar()
-    contexts = spans.distinct()
-    often = contexts.groupBy("value").agg(F.count("*").alias("around")).where(F.col("around") >= min_contexts)
-    pairs = (
-        contexts.join(often, "value")
-        .select("value", "around", F.explode(terms(F.col("near"))).alias("term"))
-        .groupBy("value", "term")
-        .agg(F.count("*").alias("together"), F.first("around").alias("around"))
-        .where(F.col("together") >= min_contexts)
+
+    def minimum(seed: int) -> Column:
+        return F.array_min(F.transform(words_of_text, lambda t: F.xxhash64(F.lit(seed), t)))
+
+    alike = [F.xxhash64(F.lit(k), *[minimum(3 * k + i) for i in range(3)]) for k in range(COPY_SIGNS)]
+    return F.array(F.xxhash64(near), *alike)
+
+
+def value_contexts(documents: DataFrame) -> DataFrame:
+    """``value`` and the ``terms`` of every document that holds it, and whether it is a ``new`` context.
+
+    Of copies of a document, or of the passage around the value, one is new.  Values with a single passage
+    are left out, since nothing tells their owner's name from the other words.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    spans = F.transform(F.concat(*[_values(text, kind) for kind in KINDS]), lambda s: F.struct(s["value"], s["near"]))
+    holders = documents.select("doc_id", spans.alias("spans"), "text").where(F.size("spans") > 0)
+    seen = stored_table(holders.select("doc_id", "spans", terms(F.col("text")).alias("terms")))
+    once = F.filter("spans", lambda s, i: F.array_position(F.col("spans.value"), s["value"]) == i + 1)
+    each = seen.select("doc_id", "terms", F.explode(once).alias("s")).select("doc_id", "terms", "s.value", "s.near")
+    often = each.groupBy("value").agg(F.min("near").alias("a"), F.max("near").alias("b")).where("a != b")
+    signed = stored(
+        each.join(often.select("value"), "value").select(
+            "value", F.xxhash64("doc_id").alias("place"), "terms",
+            _context_signs(F.col("near"), F.col("terms")).alias("signs"),
+        )
     )
-    pairs = stored(pairs)
-    wanted = lookup_side(stored(pairs.select("term").distinct()))
+    by_sign = signed.select("value", "place", F.posexplode("signs").alias("k", "sign"))
+    first = by_sign.groupBy("value", "k", "sign").agg(F.min("place").alias("first"))
+    own = by_sign.join(first, ["value", "k", "sign"]).groupBy("value", "place").agg(F.min("first").alias("first"))
+    told = signed.join(own, ["value", "place"]).dropDuplicates(["value", "place"])
+    return told.select("value", "terms", (F.col("place") == F.col("first")).alias("new"))
+
+
+def disclosing_terms(documents: DataFrame, *, min_share: float = MIN_SHARE, min_bits: float = MIN_BITS) -> DataFrame:
+    """``term`` of each word that gives a protected value away, wherever both stand in a text.
+
+    Copies count once.  The share of the term's documents that hold the value is estimated with half a document added on either
+    side.  Its lower confidence bound must pass ``min_share``, which takes two contexts or more, and the term
+    must make the value 2 ** ``min_bits`` times as likely as it is in the whole corpus.
+    """
+    total = documents.agg(F.count("*").alias("n")).scalar()
+    contexts = stored(value_contexts(documents))
+    around = contexts.groupBy("value").agg(F.count_if("new").alias("around"))
+    found = contexts.select("value", "new", F.explode("terms").alias("term")).groupBy("value", "term")
+    part_of_value = F.contains(F.lower("value"), F.col("term")) | F.contains("term", F.lower("value"))
+    counted = found.agg(F.count_if("new").alias("together"), F.count_if(~F.col("new")).alias("copies"))
+    pairs = counted.where((F.col("together") > 1) & ~part_of_value)
+    pairs = stored(pairs.join(around, "value"))
     counts = (
         documents.select(F.explode(terms(F.col("text"))).alias("term"))
-        .join(wanted, "term", "left_semi")
+        .join(lookup_side(stored(pairs.select("term").distinct())), "term", "left_semi")
         .groupBy("term")
         .agg(F.count("*").alias("documents"))
     )
-    share = F.col("together") / F.col("documents")
-    return (
-        pairs.join(counts, "term")
-        .where((share >= min_share) & (F.log2(share * total / F.col("around")) >= min_bits))
-        .select("term")
-        .distinct()
-    )
+    held = F.greatest(F.col("documents") - F.col("copies"), F.col("together"))
+    share = (F.col("together") + 0.5) / (held + 1)
+    least = share - F.sqrt(share * (1 - share) / (held + 2))
+    telling = (least > min_share) & (F.log2(share * total / F.col("around")) >= min_bits)
+    return pairs.join(counts, "term").where(telling).select("term").distinct()
+
+
+def _with_telling_terms(documents: DataFrame, **thresholds) -> DataFrame:
+    """``documents`` with an array of the disclosing terms in their texts, as the column ``_TOLD``.
+
+    Up to ``MOST_TERMS`` terms are compared with each text where it lies; more are joined to the documents.
+    """
+    telling = stored(disclosing_terms(documents.select("doc_id", "text"), **thresholds))
+    known = [row.term for row in telling.limit(MOST_TERMS + 1).collect()]
+    if not known:
+        return documents.withColumn(_TOLD, F.array().cast("array<string>"))
+    if len(known) <= MOST_TERMS:
+        return documents.withColumn(_TOLD, F.array_intersect(terms(F.col("text")), F.split(F.lit(" ".join(known)), " ")))
+    hits = documents.select(F.col("doc_id").alias(_ID), F.explode(terms(F.col("text"))).alias("term"))
+    told = hits.join(telling, "term").groupBy(_ID).agg(F.collect_set("term").alias(_TOLD))
+    return documents.join(told, F.col("doc_id") == F.col(_ID), "left").drop(_ID)
+
+
+def _term_spans(text: Column) -> Column:
+    """The places of the terms in ``_TOLD``; of two that start at one place, the longer one counts."""
+    quoted = F.transform(F.reverse(F.array_sort(_TOLD)), lambda t: F.concat(F.lit(r"\Q"), t, F.lit(r"\E")))
+    any_term = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.size(_TOLD) > 0, _found(text, any_term)).otherwise(F.array().cast(_SPANS))
 
 
 def find_personal_data(documents: DataFrame, **thresholds) -> DataFrame:
@@ -164,22 +208,9 @@ def find_personal_data(documents: DataFrame, **thresholds) -> DataFrame:
     Repeated rows get a row each.  ``documents`` needs ``doc_id`` and ``text``; other columns play no
     part.  An empty table gives an empty result.
     """
-    docs = documents.select("doc_id", "text")
-    values = stored(find_values(docs))
-    telling = stored(disclosing_terms(docs, values, **thresholds))
-    if telling.isEmpty():
-        return values.withColumn(TERM, F.array().cast(_SPANS))
-    quoted = F.concat(F.lit(r"\Q"), F.col("term"), F.lit(r"\E"))
-    hits = (
-        docs.select("doc_id", F.explode(terms(F.col("text"))).alias("term"))
-        .join(lookup_side(telling), "term", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.array_join(F.sort_array(F.collect_set(quoted), False), "|").alias("any"))
-    )
-    whole_word = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("any"), F.lit(r")(?![\p{L}\p{N}])"))
-    told = docs.join(hits, "doc_id").select("doc_id", _found(F.col("text"), whole_word).alias(TERM))
-    told = told.groupBy("doc_id").agg(F.max(TERM).alias(TERM))
-    return values.join(told, "doc_id", "left").withColumn(TERM, F.coalesce(TERM, F.array().cast(_SPANS)))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    told = _with_telling_terms(documents.select("doc_id", "text"), **thresholds)
+    return told.select("doc_id", *[_values(text, kind).alias(kind) for kind in KINDS], _term_spans(text).alias(TERM))
 
 
 def span_list(*kinds: str) -> Column:
@@ -197,21 +228,15 @@ def redact(documents: DataFrame, **thresholds) -> DataFrame:
     """``documents`` with every span of personal data in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
     Overlapping spans are replaced as one.  Texts without personal data, NULL texts and all other
-    columns stay as they are.  Rows without a ``doc_id`` are covered by pattern, not by term.
+    columns stay as they are.
     """
-    found = find_personal_data(documents.where("doc_id is not null"), **thresholds)
-    told = found.where(F.size(TERM) > 0).select("doc_id", TERM).dropDuplicates(["doc_id"])
-    d, t = documents.alias("d"), told.alias("t")
-    text = F.col("d.text")
+    text = F.col("text")
 
     def tagged(kind: str, spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(s["start"], s["end"], F.lit(f"[{kind.upper()}]").alias("tag")))
 
     spans = F.sort_array(
-        F.concat(
-            *[tagged(kind, _values(text, kind)) for kind in KINDS],
-            tagged(TERM, F.coalesce(F.col(f"t.{TERM}"), F.array().cast(_SPANS))),
-        )
+        F.concat(*[tagged(kind, _values(text, kind)) for kind in KINDS], tagged(TERM, _term_spans(text)))
     )
 
     def merge(kept: Column, s: Column) -> Column:
@@ -236,9 +261,8 @@ def redact(documents: DataFrame, **thresholds) -> DataFrame:
 
     merged = F.aggregate(spans, F.array().cast("array<struct<start:int,end:int,tag:string>>"), merge)
     clean = bind(merged, lambda m: F.when(F.size(m) > 0, rebuilt(m)).otherwise(text))
-    return d.join(t, F.col("d.doc_id") == F.col("t.doc_id"), "left").select(
-        *[clean.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in documents.columns]
-    )
+    told = _with_telling_terms(documents, **thresholds)
+    return told.select(*[clean.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns])
 
 
 def personal_data_table(spark: SparkSession, source_dir: str) -> DataFrame:
