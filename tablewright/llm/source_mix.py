@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import stored
+from tablewright.llm.storage import lookup_side, stored
 from tablewright.llm.text import word_count
 from tablewright.sources import read_table
 
@@ -149,7 +149,7 @@ def mix_sources(documents: DataFrame, **shares) -> DataFrame:
     target.  An empty table gives an empty result.
     """
     sizes = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    d, m = sizes.alias("d"), mix_plan(sizes, **shares).alias("m")
+    d, m = sizes.alias("d"), lookup_side(stored(mix_plan(sizes, **shares))).alias("m")
     taken = times_taken(F.col("d.doc_id"), F.col("d.size"), F.col("m.copies"), F.col("m.steps"))
     return d.join(m, F.col("d.source").eqNullSafe(F.col("m.source"))).select(
         "d.*", "m.source_size", "m.target", (taken * F.col("d.size")).cast("long").alias("taken")
@@ -163,7 +163,7 @@ def apply_mix(documents: DataFrame, **shares) -> DataFrame:
     """
     size = word_count(F.col("text"))
     sizes = stored(documents.select("doc_id", "source", size.alias("size")))
-    d, m = documents.alias("d"), mix_plan(sizes, **shares).alias("m")
+    d, m = documents.alias("d"), lookup_side(stored(mix_plan(sizes, **shares))).alias("m")
     size = word_count(F.col("d.text"))
     times = F.when(size == 0, 1).otherwise(
         times_taken(F.col("d.doc_id"), size, F.col("m.copies"), F.col("m.steps"))

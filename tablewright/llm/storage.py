@@ -18,9 +18,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def lookup_side(df: DataFrame, rows: int = 200_000) -> DataFrame:
-    """Stored ``df`` marked for broadcast if it has at most ``rows`` rows, else left to a shuffle."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def lookup_side(df: DataFrame, rows: int = 200_000, size: int = 100_000_000) -> DataFrame:
+    """Stored ``df`` marked for broadcast if it is small, else left to a shuffle.
+
+    Small means at most ``rows`` rows, which take at most ``size`` bytes as text.
+    """
+    text = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    found = df.limit(rows + 1).agg(F.count("*").alias("n"), F.sum(text).alias("bytes")).first()
+    return F.broadcast(df) if found.n <= rows and (found.bytes or 0) <= size else df
 
 
 def stored_table(df: DataFrame) -> DataFrame:
