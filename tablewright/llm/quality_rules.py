@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.sampling import hash_sample
 from tablewright.llm.text import ASCII_SPACE, bind, words
 from tablewright.sources import read_table
 
@@ -20,6 +21,7 @@ MAX_REPEAT_PERCENT = 50
 BUCKETS = 1 << 16
 MIN_LOG_RATIO = -0.4
 EVIDENCE = 2.0
+TRUSTED_ROWS = 200_000
 
 # Letters and digits form tokens, and so does each run of other visible characters.
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
@@ -108,11 +110,12 @@ def log_ratio_weights(ngrams: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with the array ``weights``: log(trusted / corpus) frequency of each hash bucket.
 
     ``ngrams`` has ``doc_id`` and ``buckets`` of every document; ``trusted`` names trusted documents
-    by ``doc_id``.  Counts are summed per task before they are shuffled.  The corpus count is scaled to
+    by ``doc_id``.  Of those, about ``TRUSTED_ROWS`` are counted, chosen by hash; their ids go to every task,
+    so the n-grams stay where they are and only sums are shuffled.  The corpus count is scaled to
     the size of the trusted part, and ``EVIDENCE`` is added on both sides, so an n-gram seen once or
     twice says little about a text.
     """
-    named = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("named", F.lit(1))
+    named = F.broadcast(hash_sample(trusted.select("doc_id"), TRUSTED_ROWS).withColumn("named", F.lit(1)))
     counts = (
         ngrams.select("doc_id", "buckets")
         .join(named, "doc_id", "left")
