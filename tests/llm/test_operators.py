@@ -158,6 +158,48 @@ def test_page_text_is_the_article(spark):
     assert got == {1: "T\n\nx <y> & z\n\nmore", 2: "U", 3: "", 4: ""}
 
 
+def _article(number: int) -> str:
+    """Text made up for one page, in two paragraphs."""
+    return f"<p>Story {number} tells of {number * 7} boats.</p><p>They sailed on day {number}.</p>"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        # Menus without a telling name, a page inside one form, a class name that speaks of both, a lone marked headline.
+        "<body><div class='zq'>Home Shop Contact</div><div class='zr'>{}</div></body>",
+        "<body><form action='/'><nav>Home</nav><div>{}</div></form></body>",
+        "<body><div class='content-sidebar-wrap'>{}</div><div class='sidebar'><p>Latest offers</div></body>",
+        "<body><div class='ads'>Buy</div><div>{}</div><form><p>Search here</p></form></body>",
+    ],
+)
+def test_page_text_follows_the_template_of_a_host(spark, layout):
+    rows = [(n, f"http://h.example/{n}", layout.format(_article(n))) for n in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert got == {n: f"Story {n} tells of {n * 7} boats.\n\nThey sailed on day {n}." for n in range(12)}
+
+
+def test_page_text_keeps_the_body_beside_a_marked_headline(spark):
+    page = "<body><h1 class='post-title'>Title</h1><div>" + _article(3) + "</div><footer>End</footer></body>"
+    pages = spark.createDataFrame([(1, "http://h.example/1", page)], "page_id long, url string, html string")
+    assert page_text.extract_text(pages).first().text == "Title\n\nStory 3 tells of 21 boats.\n\nThey sailed on day 3."
+    assert page_text.extract_text(pages.limit(0)).collect() == []
+
+
+def test_copies_of_a_page_are_no_template():
+    """A host that repeats one article under changing menus keeps it, in whatever order its pages are aligned."""
+    pages = [f"<body><ul class=m><li>Menu {n}</ul><div class=zr>{_article(1)}</div></body>" for n in range(9)]
+    pages += [f"<body><ul class=m><li>Menu</ul><div class=zr>{_article(n)}</div></body>" for n in (2, 3)]
+    found = set()
+    for order in (pages, pages[::-1]):
+        wrapper = page_text.page_wrapper(order[0])
+        for page in order[1:]:
+            wrapper = page_text.align(wrapper, page_text.page_wrapper(page))
+        found.add(str(page_text.article_places(wrapper)))
+    assert len(found) == 1 and "div.zr/p" in found.pop()
+
+
 def test_pieces_join_to_the_documents(docs):
     from tokenizers import Tokenizer
 
