@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.storage import lookup_side, stored, stored_table
-from tablewright.llm.text import bind, words
+from tablewright.llm.text import bind
 from tablewright.sources import read_table
 
 # A match starts where its first run of characters starts or where the last match ended, and takes
@@ -107,8 +107,8 @@ def _values(text: Column, kind: str) -> Column:
 
 def terms(text: Column) -> Column:
     """The distinct lower-case words of ``text``, stripped of punctuation, that have a letter."""
-    bare = F.transform(words(text), lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
-    return F.array_distinct(F.filter(bare, lambda w: F.regexp(w, F.lit(r"\p{L}"))))
+    found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}](?:[^\x20\x09-\x0D]*[\p{L}\p{N}])?"), F.lit(0))
+    return F.filter(F.array_distinct(found), lambda w: F.regexp(w, F.lit(r"\p{L}")))
 
 
 def _context_signs(near: Column, words_of_text: Column) -> Column:
