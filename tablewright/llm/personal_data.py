@@ -16,12 +16,13 @@ from tablewright.llm.text import bind
 from tablewright.sources import read_table
 
 # A match starts where its first run of characters starts or where the last match ended, and takes
-# whole runs, so long runs are read once.
+# whole runs, so long runs are read once.  Patterns of digits take the first digit before they look back,
+# so that other characters are passed over at once.
 _LOCAL = "[A-Za-z0-9._%+-]"
 EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+IP = r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
 # Digits with at most one blank or hyphen between them, 16 to 19 in the whole chain.
-CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])"
+CARD = r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
 TERM = "term"
@@ -124,18 +125,25 @@ def _context_signs(near: Column, words_of_text: Column) -> Column:
     return F.array(F.xxhash64(near), *alike)
 
 
-def value_contexts(documents: DataFrame) -> DataFrame:
+def _all_values(text: Column) -> Column:
+    return F.concat(*[_values(text, kind) for kind in KINDS])
+
+
+def value_holders(documents: DataFrame) -> DataFrame:
+    """``doc_id``, protected values (``spans``) and distinct ``terms`` of every document that holds a value."""
+    spans = F.transform(_all_values(F.coalesce("text", F.lit(""))), lambda s: F.struct(s["value"], s["near"]))
+    holders = documents.select("doc_id", spans.alias("spans"), "text").where(F.size("spans") > 0)
+    return stored_table(holders.select("doc_id", "spans", terms(F.col("text")).alias("terms")))
+
+
+def value_contexts(holders: DataFrame) -> DataFrame:
     """``value`` and the ``terms`` of every document that holds it, and whether it is a ``new`` context.
 
     Of copies of a document, or of the passage around the value, one is new.  Values with a single passage
     are left out, since nothing tells their owner's name from the other words.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    spans = F.transform(F.concat(*[_values(text, kind) for kind in KINDS]), lambda s: F.struct(s["value"], s["near"]))
-    holders = documents.select("doc_id", spans.alias("spans"), "text").where(F.size("spans") > 0)
-    seen = stored_table(holders.select("doc_id", "spans", terms(F.col("text")).alias("terms")))
     once = F.filter("spans", lambda s, i: F.array_position(F.col("spans.value"), s["value"]) == i + 1)
-    each = seen.select("doc_id", "terms", F.explode(once).alias("s")).select("doc_id", "terms", "s.value", "s.near")
+    each = holders.select("doc_id", "terms", F.explode(once).alias("s")).select("doc_id", "terms", "s.value", "s.near")
     often = each.groupBy("value").agg(F.min("near").alias("a"), F.max("near").alias("b")).where("a != b")
     signed = stored(
         each.join(often.select("value"), "value").select(
@@ -153,29 +161,35 @@ def value_contexts(documents: DataFrame) -> DataFrame:
 def disclosing_terms(documents: DataFrame, *, min_share: float = MIN_SHARE, min_bits: float = MIN_BITS) -> DataFrame:
     """``term`` of each word that gives a protected value away, wherever both stand in a text.
 
-    Copies count once.  The share of the term's documents that hold the value is estimated with half a document added on either
-    side.  Its lower confidence bound must pass ``min_share``, which takes two contexts or more, and the term
-    must make the value 2 ** ``min_bits`` times as likely as it is in the whole corpus.
+    Copies count once.  The share of the term's documents that hold the value is estimated with half a document
+    added on either side.  Its lower confidence bound must pass ``min_share``, which takes two contexts or more,
+    and the term must make the value 2 ** ``min_bits`` times as likely as it is in the whole corpus.  Words that
+    hold a protected value themselves are no terms.
+
+    More documents with a term only lower its estimate.  So the documents with protected values, which are few,
+    rule out most words for certain before the rest are counted in the whole corpus.
     """
     total = documents.agg(F.count("*").alias("n")).scalar()
-    contexts = stored(value_contexts(documents))
+    holders = value_holders(documents)
+    contexts = stored(value_contexts(holders))
     around = contexts.groupBy("value").agg(F.count_if("new").alias("around"))
     found = contexts.select("value", "new", F.explode("terms").alias("term")).groupBy("value", "term")
-    part_of_value = F.contains(F.lower("value"), F.col("term")) | F.contains("term", F.lower("value"))
     counted = found.agg(F.count_if("new").alias("together"), F.count_if(~F.col("new")).alias("copies"))
-    pairs = counted.where((F.col("together") > 1) & ~part_of_value)
-    pairs = stored(pairs.join(around, "value"))
-    counts = (
-        documents.select(F.explode(terms(F.col("text"))).alias("term"))
-        .join(lookup_side(stored(pairs.select("term").distinct())), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count("*").alias("documents"))
-    )
-    held = F.greatest(F.col("documents") - F.col("copies"), F.col("together"))
-    share = (F.col("together") + 0.5) / (held + 1)
-    least = share - F.sqrt(share * (1 - share) / (held + 2))
-    telling = (least > min_share) & (F.log2(share * total / F.col("around")) >= min_bits)
-    return pairs.join(counts, "term").where(telling).select("term").distinct()
+    part_of_value = F.contains(F.lower("value"), F.col("term")) | (F.size(_all_values(F.col("term"))) > 0)
+    pairs = stored(counted.where("together > 1").where(~part_of_value).join(around, "value"))
+
+    def telling(pairs: DataFrame, words: DataFrame) -> DataFrame:
+        """The ``pairs`` whose term passes both limits if it occurs in no other documents than those of ``words``."""
+        known = lookup_side(stored(pairs.select("term").distinct()))
+        counts = words.join(known, "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
+        held = F.greatest(F.col("documents") - F.col("copies"), F.col("together"))
+        share = (F.col("together") + 0.5) / (held + 1)
+        least = share - F.sqrt(share * (1 - share) / (held + 2))
+        passes = (least > min_share) & (F.log2(share * total / F.col("around")) >= min_bits)
+        return pairs.join(counts, "term").where(passes).select(pairs.columns)
+
+    possible = stored(telling(pairs, holders.select(F.explode("terms").alias("term"))))
+    return telling(possible, documents.select(F.explode(terms(F.col("text"))).alias("term"))).select("term").distinct()
 
 
 def _with_telling_terms(documents: DataFrame, **thresholds) -> DataFrame:
