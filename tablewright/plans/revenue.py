@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,21 +29,29 @@ def revenue_report(lines: DataFrame) -> DataFrame:
     """Revenue, lines and distinct customers per region, category and month, with totals at each level.
 
     ``level`` names what a row sums up, so a group without a region differs from a total over all regions.
-    Lines are first reduced to one row per customer and month, which all levels share.
+    Lines are first reduced to one row per customer and month.  With the rows of a customer in order, the
+    first one in each group stands for the customer there, so no level keeps a set of customers.
     """
     spend = _monthly_spend(lines, ["region", "category"])
     columns = LEVELS["month"]
+    before = F.lag(F.struct(*columns)).over(Window.partitionBy("customer_id").orderBy(*columns))
+    marked = spend.withColumn("before", before)
+    for level, kept in LEVELS.items():
+        same = [F.col("before")[c].eqNullSafe(F.col(c)) for c in kept]
+        first = F.col("before").isNull() | ~reduce(and_, same, F.lit(True))
+        marked = marked.withColumn(f"first_{level}", first & F.col("customer_id").isNotNull())
     summed = F.grouping_id(*columns)
-    report = spend.groupingSets([[F.col(c) for c in kept] for kept in LEVELS.values()], *columns).agg(
+    report = marked.groupingSets([[F.col(c) for c in kept] for kept in LEVELS.values()], *columns).agg(
         summed.alias("summed"),
         F.sum("revenue").alias("revenue"),
         F.sum("lines").alias("lines"),
-        F.count_distinct("customer_id").alias("customers"),
+        *[F.count_if(f"first_{level}").alias(f"customers_{level}") for level in LEVELS],
     )
     # Each bit marks a column that was summed over, the month being the lowest.
-    named = {2 ** (len(columns) - len(kept)) - 1: level for level, kept in LEVELS.items()}
-    level = band([(F.col("summed") == bits, name) for bits, name in named.items()], None)
-    return report.select(level.alias("level"), *columns, "revenue", "lines", "customers")
+    at = {level: F.col("summed") == 2 ** (len(columns) - len(kept)) - 1 for level, kept in LEVELS.items()}
+    level = band([(here, level) for level, here in at.items()], None)
+    customers = band([(here, F.col(f"customers_{level}")) for level, here in at.items()], None)
+    return report.select(level.alias("level"), *columns, "revenue", "lines", customers.alias("customers"))
 
 
 def cohort_retention(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tablewright.operators import first_tuple
-from tablewright.plans import ads, battery, bioreactor, commerce, kyc, monitoring, music, settlement, telecom, triage, trips, vaccine
+from tablewright.plans import ads, battery, bioreactor, commerce, kyc, monitoring, music, revenue, settlement, telecom, triage, trips, vaccine
 
 T = dt.datetime
 
@@ -183,3 +183,19 @@ def test_python_value_accessors(spark):
     assert commerce.best_selling_product_value(lines) == ("p1", 4)
     monthly = spark.createDataFrame([], "battery_type string, swap_month timestamp_ntz, total_energy_kwh double")
     assert battery.top_battery_type_value(monthly) == ("", 0.0)
+
+
+def test_revenue_report_counts_customers_without_a_set_per_level(spark):
+    """Lines without a region or customer count, and customer ids take no part in the step that forms the levels."""
+    rows = [("a", None, "x", 1), ("a", "N", "x", 2), ("a", "N", "y", 1), ("b", "N", "x", 1), (None, "N", "x", 1), ("a", "N", "x", 1)]
+    lines = spark.createDataFrame(rows, "customer_id string, region string, category string, quantity int").selectExpr(
+        "*", "1d AS unit_price", "0d AS discount_rate", "DATE'2024-01-05' AS order_date"
+    )
+    report = revenue.revenue_report(lines)
+    got = {(r.level, r.region, r.category): (r.revenue, r.lines, r.customers) for r in report.collect()}
+    assert got["total", None, None] == (7.0, 6, 2)
+    assert (got["region", None, None], got["region", "N", None]) == ((1.0, 1, 1), (6.0, 5, 2))
+    assert (got["category", "N", "x"], got["month", "N", "y"]) == ((5.0, 4, 2), (1.0, 1, 1))
+    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    expanded = [line for line in plan if "Expand" in line]
+    assert expanded and not any("customer_id" in line for line in expanded)
