@@ -1,28 +1,32 @@
 """Quality classifier by pairwise ranking.
 
-A Bradley-Terry model learns document scores from preference pairs: a good and a bad document of the
-labelled sample, with the logistic loss on the difference of their features.  The score quantile at
-the share of bad documents in the sample then becomes the threshold.
+A Bradley-Terry model learns document scores from preference pairs, with the logistic loss on the
+difference of their features.  Every good labelled document is paired with every bad one: documents with
+nearly the same score meet the other side together, so a step costs one pass over the documents.  The score
+quantile at the share of bad documents then becomes the threshold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import operator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.sampling import training_sample
+from tablewright.llm.storage import stored
 from tablewright.sources import read_table
 
-SAMPLE_ROWS = 20_000
-PAIRS = 50_000
-STEPS = 300
+STEPS = 30
+PENALTY = 1e-3
 THRESHOLD = 0.3
 
+# Scores around the middle of both kinds are told apart by this much when pairs are formed.
+_GROUPS, _WIDTH = 128, 0.25
+
 _MARKS = "#*$%&|<>"
 _ENDS = ".,;:!?"
 
@@ -62,8 +66,11 @@ class QualityModel:
     weights: np.ndarray
     cut: float
 
+    def scaled(self, rows: np.ndarray) -> np.ndarray:
+        return np.clip((rows - self.mean) / self.spread, -8, 8)
+
     def raw(self, rows: np.ndarray) -> np.ndarray:
-        return np.clip((rows - self.mean) / self.spread, -8, 8) @ self.weights
+        return self.scaled(rows) @ self.weights
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """0 to 1, rising with the rank score; the cut scores exactly the threshold."""
@@ -71,47 +78,104 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.raw(rows) - self.cut + odds, -35, 35)))
 
 
-def train_ranking(rows: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, steps: int = STEPS) -> QualityModel:
-    """Fit the weights on ``pairs`` random (good, bad) pairs, then place the threshold.
+def _total(blocks: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``measure(good, bad)`` over the feature matrices of all blocks; 0 without blocks."""
+    width = len(features(""))
 
-    Without both kinds of documents nothing can be preferred: all weights are 0 and all texts pass.
+    def add(total: np.ndarray, block) -> np.ndarray:
+        return total + measure(*[np.frombuffer(side).reshape(-1, width) for side in block])
+
+    return blocks.rdd.treeAggregate(np.zeros(()), add, operator.add)
+
+
+def _grouped(rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Per group of like scores, the sum of z z' over its rows, where z is a row with a leading 1."""
+    group = np.clip(scores / _WIDTH + _GROUPS / 2, 0, _GROUPS - 1).astype(int)
+    z = np.column_stack([np.ones(len(rows)), rows])
+    sums = np.zeros((_GROUPS, z.shape[1], z.shape[1]))
+    for g in np.unique(group):
+        sums[g] = z[group == g].T @ z[group == g]
+    return sums
+
+
+def _pair_loss(good: np.ndarray, bad: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Mean loss of all (good, bad) pairs with its gradient and curvature, from the sums of both kinds."""
+    good, bad = (side[side[:, 0, 0] > 0] for side in (good, bad))
+    n, m = good[:, 0, 0], bad[:, 0, 0]
+    ahead = np.subtract.outer(good[:, 0, 1:] @ weights / n, bad[:, 0, 1:] @ weights / m)
+    lost = np.exp(-np.logaddexp(0, ahead))
+    pairs = n.sum() * m.sum()
+    bend = lost * (1 - lost)
+    loss = n @ np.logaddexp(0, -ahead) @ m / pairs + PENALTY / 2 * weights @ weights
+    slope = ((n @ lost) @ bad[:, 0, 1:] - (lost @ m) @ good[:, 0, 1:]) / pairs + PENALTY * weights
+    across = good[:, 0, 1:].T @ bend @ bad[:, 0, 1:]
+    own = np.tensordot(bend @ m, good[:, 1:, 1:], 1) + np.tensordot(n @ bend, bad[:, 1:, 1:], 1)
+    return loss, slope, (own - across - across.T) / pairs + PENALTY * np.eye(len(weights))
+
+
+def _scores_at(blocks: DataFrame, model: QualityModel, ranks: list[int]) -> np.ndarray:
+    """The raw scores at ``ranks`` (from 0) among all rows in ascending order, found by counting."""
+    reach = 8 * np.abs(model.weights).sum() + 1
+    low, high = np.full(len(ranks), -reach), np.full(len(ranks), reach)
+    for _ in range(4):
+        edges = np.linspace(low, high, 257)
+        below = _total(blocks, lambda *sides: np.searchsorted(np.sort(model.raw(np.concatenate(sides))), edges))
+        at = (below <= np.array(ranks)).sum(axis=0)
+        low, high = (np.take_along_axis(edges, at[None] - back, 0)[0] for back in (1, 0))
+    return (low + high) / 2
+
+
+def train_ranking(blocks: DataFrame) -> QualityModel:
+    """Fit the weights on all (good, bad) pairs by Newton's method, then place the threshold.
+
+    ``blocks`` holds the features of good and bad documents as matrices, many documents to a row.
+    Without both kinds nothing can be preferred: all weights are 0 and all texts pass.
     """
     width = len(features(""))
-    rows = rows.reshape(-1, width)
-    good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    if not len(good) or not len(bad):
+
+    def moments(*sides: np.ndarray) -> np.ndarray:
+        return np.array([[np.full(width, len(x)), x.sum(axis=0), (x * x).sum(axis=0)] for x in sides])
+
+    sums = np.zeros((2, 3, width)) + _total(blocks, moments)
+    good, bad = (int(n) for n in sums[:, 0, 0])
+    if not good or not bad:
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -1.0)
-    mean, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-6
-    scaled = np.clip((rows - mean) / spread, -8, 8)
-    random = np.random.default_rng(7)
-    ahead = scaled[random.choice(good, pairs)] - scaled[random.choice(bad, pairs)]
-    weights, speed = np.zeros(width), np.zeros(width)
-    for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(ahead @ weights, -35, 35)))
-        speed = 0.9 * speed + (lost @ ahead / pairs - 1e-3 * weights)
-        weights = weights + 0.2 * speed
-    raw = scaled @ weights
-    share, near = len(bad) / len(rows), 0.5 / len(rows)
-    cut = np.quantile(raw, [max(share - near, 0), min(share + near, 1)], method="linear").mean()
-    return QualityModel(mean, spread, weights, float(cut))
-
-
-def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Train on ``doc_id``, ``text`` and ``label`` (1 good, 0 bad).
-
-    About ``sample_rows`` rows take part, chosen by the hash of their id, so the driver holds a small
-    matrix of features.  Rows without a label are left out.
+    _, mean, square = sums.sum(axis=0) / (good + bad)
+    # Rounding hides the order in which tasks add up, so reruns agree.
+    mean, spread = np.round([mean, np.sqrt(np.maximum(square - mean * mean, 0)) + 1e-6], 9)
+    weights, step, least = np.zeros(width), np.zeros(width), np.inf
+    scale = QualityModel(mean, spread, weights, 0.0)
+    middle = scale.scaled((sums[:, 1] / sums[:, 0]).mean(axis=0))
+    for _ in range(STEPS):
+        tried = weights + step
+
+        def grouped(*sides: np.ndarray) -> np.ndarray:
+            return np.array([_grouped(x, (x - middle) @ tried) for x in map(scale.scaled, sides)])
+
+        loss, slope, curvature = _pair_loss(*_total(blocks, grouped), tried)
+        if loss > least:
+            step = step / 2
+        else:
+            weights, least, step = tried, loss, np.linalg.solve(curvature, -slope)
+        if np.abs(step).max() < 1e-3:
+            break
+    model = QualityModel(mean, spread, np.round(weights, 9), 0.0)
+    return replace(model, cut=float(np.round(_scores_at(blocks, model, [bad - 1, bad]).mean(), 9)))
+
+
+def fit_quality(labelled: DataFrame) -> QualityModel:
+    """Train on the ``text`` and ``label`` (1 good, 0 bad) of every row that has a label.
+
+    The features stay in the shared checkpoint folder; the driver sees only sums over them.
     """
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [features(t) for t in batch["text"]]
-            yield pd.DataFrame({"place": batch["place"], "label": batch["label"], "row": rows})
+            rows = np.array([features(t) for t in batch["text"]], float)
+            yield pd.DataFrame({side: [rows[batch["label"] == label].tobytes()] for side, label in (("good", 1), ("bad", 0))})
 
-    sample = training_sample(labelled, sample_rows)
-    got = sample.mapInPandas(measured, "place long, label int, row array<double>").toPandas()
-    got = got.sort_values(["place", "label"], kind="stable")
-    return train_ranking(np.array(got["row"].tolist(), float), got["label"].to_numpy())
+    known = labelled.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
+    return train_ranking(stored(known.mapInPandas(measured, "good binary, bad binary")))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -127,6 +127,19 @@ def test_quality_ranking_separates_held_out_junk(spark):
     assert len(kept ^ {i for i in range(300, 400) if i % 4}) <= 3
 
 
+def test_quality_ranking_weighs_every_pair(spark):
+    """The fitted weights leave no slope in the loss over all pairs, and the threshold parts all rows by their share."""
+    random = np.random.default_rng(3)
+    width = len(quality_ranking.features(""))
+    good, bad = random.normal(0.4, 1, (900, width)), random.normal(0, 1, (300, width))
+    rows = [(good[i::5].tobytes(), bad[i::5].tobytes()) for i in range(5)]
+    model = quality_ranking.train_ranking(spark.createDataFrame(rows, "good binary, bad binary"))
+    ahead = (model.scaled(good)[:, None] - model.scaled(bad)[None]).reshape(-1, width)
+    slope = quality_ranking.PENALTY * model.weights - (1 / (1 + np.exp(ahead @ model.weights))) @ ahead / len(ahead)
+    assert np.abs(slope).max() < 1e-3
+    assert (model.raw(np.concatenate([good, bad])) < model.cut).sum() == 300
+
+
 def test_top_matches_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "VECTOR_TILE", 50)
     monkeypatch.setattr(vector_search, "QUERY_TILE", 7)
