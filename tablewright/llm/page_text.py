@@ -6,8 +6,8 @@ aligned one after the other; slots that only one side has become optional, and e
 groups become one repeated group.  Every task aligns the pages it holds, and the resulting wrappers
 are aligned in the same way, so no host needs to fit into one task.
 
-A slot remembers what a few different pages say there.  If nearly all say the same, the slot belongs to
-the template; otherwise it is a text slot.  The text slots that hold most of what a host writes are its
+What every page says in a slot is then counted over the whole host.  If nearly all different pages say the
+same, the slot belongs to the template; otherwise it is a text slot.  The text slots that hold most of what a host writes are its
 article, and they are read from every page.  Names of elements and classes are hints: they tell menus
 and notices that change from page to page, and serve hosts with few pages.
 """
@@ -59,8 +59,7 @@ _ARTICLE = frozenset(["article", "main"])
 _ARTICLE_WORDS = frozenset("article main content post entry story".split())
 _GROUP = 6
 
-# A slot compares this many pages; it is template if enough of them are known and this share says the same.
-PAGES_COMPARED = 16
+# A slot is template if enough different pages are known and this share of them says the same.
 PAGES_NEEDED = 5
 TEMPLATE_SHARE = 0.8
 
@@ -136,24 +135,21 @@ class Slot(NamedTuple):
     optional: bool
     repeated: bool
     size: int  # characters on all pages
-    said: dict[str, int]  # page -> sum of the hashes of its texts here, for the pages compared
-
-
-def _few(said: dict[str, int]) -> dict[str, int]:
-    """The pages with the smallest keys, so that every order of merging compares the same pages."""
-    return said if len(said) <= PAGES_COMPARED else {page: said[page] for page in sorted(said)[:PAGES_COMPARED]}
+    said: dict[str, int]  # page -> sum of the hashes of its texts here
 
 
 def _joined(x: Slot, y: Slot) -> Slot:
-    """Two neighbouring slots as one repeated slot."""
-    said = {page: x.said.get(page, 0) + y.said.get(page, 0) for page in x.said.keys() | y.said.keys()}
-    return Slot(x.place, x.optional or y.optional, True, x.size + y.size, _few(said))
+    """Two neighbouring slots as one repeated slot, which takes over what ``x`` knows."""
+    for page, text in y.said.items():
+        x.said[page] = x.said.get(page, 0) + text
+    return Slot(x.place, x.optional or y.optional, True, x.size + y.size, x.said)
 
 
 def _matched(x: Slot, y: Slot) -> Slot:
-    """The same slot in two wrappers; of two copies of a page the smaller sum counts."""
-    said = {page: min(s[page] for s in (x.said, y.said) if page in s) for page in x.said.keys() | y.said.keys()}
-    return Slot(x.place, x.optional or y.optional, x.repeated or y.repeated, x.size + y.size, _few(said))
+    """The same slot in two wrappers, which takes over what ``x`` knows; of two copies of a page the smaller sum counts."""
+    for page, text in y.said.items():
+        x.said[page] = min(x.said.get(page, text), text)
+    return Slot(x.place, x.optional or y.optional, x.repeated or y.repeated, x.size + y.size, x.said)
 
 
 def fold(slots: list[Slot]) -> list[Slot]:
@@ -182,7 +178,7 @@ def page_wrapper(page: str | None) -> list[Slot]:
 
 
 def align(wrapper: list[Slot], other: list[Slot]) -> list[Slot]:
-    """The wrapper of everything that one of two wrappers covers."""
+    """The wrapper of everything that one of two wrappers covers; it replaces ``wrapper``."""
     left, right = [s.place for s in wrapper], [s.place for s in other]
     if left == right:
         return [_matched(x, y) for x, y in zip(wrapper, other)]
@@ -195,10 +191,18 @@ def align(wrapper: list[Slot], other: list[Slot]) -> list[Slot]:
     return fold(merged)
 
 
-def is_template(slot: Slot) -> bool:
-    """Whether nearly all compared pages say the same in this slot."""
-    known = len(slot.said)
-    return known >= PAGES_NEEDED and max(Counter(slot.said.values()).values()) >= TEMPLATE_SHARE * known
+def slot_numbers(wrapper: list[str], part: list[str]) -> list[int]:
+    """For each place of a wrapper that went into ``wrapper``, the number of its slot there."""
+    found = {place: n for n, place in reversed(list(enumerate(wrapper)))}
+    numbers = [found[place] for place in part]
+    for i, k, n in SequenceMatcher(None, wrapper, part, autojunk=False).get_matching_blocks():
+        numbers[k : k + n] = range(i, i + n)
+    return numbers
+
+
+def is_template(pages, agreeing):
+    """Whether nearly all of ``pages`` different pages say the same in a slot, as ``agreeing`` of them do."""
+    return (pages >= PAGES_NEEDED) & (agreeing >= TEMPLATE_SHARE * pages)
 
 
 def article_places(wrapper: list[Slot]) -> tuple[list[str], list[str]]:
@@ -209,7 +213,8 @@ def article_places(wrapper: list[Slot]) -> tuple[list[str], list[str]]:
     """
     sizes: Counter[str] = Counter()
     for slot in wrapper:
-        if not is_template(slot) and not any(step.endswith("-") for step in slot.place.split("/")):
+        agreeing = max(Counter(slot.said.values()).values(), default=0)
+        if not is_template(len(slot.said), agreeing) and not any(step.endswith("-") for step in slot.place.split("/")):
             sizes[slot.place] += slot.size
 
     inside: Counter[str] = Counter()
@@ -231,7 +236,11 @@ def host(url):
 
 
 def infer_articles(pages: DataFrame) -> DataFrame:
-    """``host`` and ``article`` (the two lists of ``article_places`` as JSON), one row per host of ``pages``."""
+    """``host`` and ``article`` (the two lists of ``article_places`` as JSON), one row per host of ``pages``.
+
+    Tasks align the pages they hold, and each host's wrapper is aligned from these parts without their texts.
+    The texts then go to the slots of that wrapper, where Spark counts them.
+    """
 
     def combined(streams: Iterator[tuple[str, list[Slot]]]) -> dict[str, list[Slot]]:
         wrappers: dict[str, list[Slot]] = {}
@@ -239,24 +248,55 @@ def infer_articles(pages: DataFrame) -> DataFrame:
             wrappers[name] = align(wrappers[name], slots) if name in wrappers else slots
         return wrappers
 
-    def table(wrappers: dict[str, list], column: str) -> pd.DataFrame:
-        return pd.DataFrame({"host": list(wrappers), column: [json.dumps(w) for w in wrappers.values()]}, dtype=str)
-
     def from_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = combined((name, page_wrapper(page)) for name, page in zip(batch["host"], batch["html"]))
-            yield table(found, "wrapper")
+            parts = [json.dumps([slot[:4] for slot in wrapper]) for wrapper in found.values()]
+            said = [json.dumps([slot.said for slot in wrapper]) for wrapper in found.values()]
+            yield pd.DataFrame({"host": list(found), "part": parts, "said": said}, dtype=str)
 
-    def from_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def from_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = combined(
-            (name, [Slot(*slot) for slot in json.loads(wrapper)])
+            (name, [Slot(*slot, {}) for slot in json.loads(part)])
             for batch in batches
-            for name, wrapper in zip(batch["host"], batch["wrapper"])
+            for name, part in zip(batch["host"], batch["part"])
         )
-        yield table({name: article_places(wrapper) for name, wrapper in found.items()}, "article")
+        wrappers = [json.dumps([slot[:4] for slot in wrapper]) for wrapper in found.values()]
+        yield pd.DataFrame({"host": list(found), "wrapper": wrappers}, dtype=str)
 
-    partial = pages.select(host(F.col("url")).alias("host"), "html").mapInPandas(from_pages, "host string, wrapper string")
-    return partial.repartition("host").mapInPandas(from_wrappers, "host string, article string")
+    def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, wrapper, part, said in batch[["host", "wrapper", "part", "said"]].itertuples(index=False):
+                places = [[slot[0] for slot in json.loads(slots)] for slots in (wrapper, part)]
+                sums: Counter[tuple[int, str]] = Counter()
+                for slot, pages_here in zip(slot_numbers(*places), json.loads(said)):
+                    for page, text in pages_here.items():
+                        sums[slot, page] += text
+                rows = pd.DataFrame([(*key, text) for key, text in sums.items()], columns=["slot", "page", "text"])
+                yield rows.assign(host=name)
+
+    def articles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            free = [
+                article_places([Slot(*slot, {}) for n, slot in enumerate(json.loads(wrapper)) if n not in template])
+                for wrapper, template in zip(batch["wrapper"], map(set, batch["template"]))
+            ]
+            yield pd.DataFrame({"host": batch["host"], "article": [json.dumps(places) for places in free]}, dtype=str)
+
+    parts = stored(
+        pages.select(host(F.col("url")).alias("host"), "html").mapInPandas(from_pages, "host string, part string, said string")
+    )
+    wrappers = stored(parts.select("host", "part").repartition("host").mapInPandas(from_parts, "host string, wrapper string"))
+    said = parts.join(lookup_side(wrappers), "host").mapInPandas(texts, "slot int, page string, text long, host string")
+    template = (
+        said.groupBy("host", "slot", "page").agg(F.min("text").alias("text"))
+        .groupBy("host", "slot", "text").agg(F.count("*").alias("pages"))
+        .groupBy("host", "slot").agg(F.sum("pages").alias("pages"), F.max("pages").alias("agreeing"))
+        .where(is_template(F.col("pages"), F.col("agreeing")))
+        .groupBy("host").agg(F.collect_list("slot").alias("template"))
+    )
+    known = wrappers.join(template, "host", "left").withColumn("template", F.coalesce("template", F.array().cast("array<int>")))
+    return known.mapInPandas(articles, "host string, article string")
 
 
 @lru_cache(maxsize=4096)

@@ -200,6 +200,19 @@ def test_page_text_keeps_the_body_beside_a_marked_headline(spark):
     assert page_text.extract_text(pages.limit(0)).collect() == []
 
 
+def test_every_page_counts_for_the_template(spark):
+    """What a slot says on 76 of 100 pages is text, and on 84 of them template."""
+    def kept(constant: int) -> set[bool]:
+        rows = [
+            (n, f"http://h.example/{n}", f"<body><div class=q>{'Same words' if n % 100 < constant else f'Words {n}'}</div><div class=zr>{_article(n)}</div></body>")
+            for n in range(100)
+        ]
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+        return {"ords" in r.text for r in page_text.extract_text(pages).collect()}
+
+    assert (kept(76), kept(84)) == ({True}, {False})
+
+
 def test_copies_of_a_page_are_no_template():
     """A host that repeats one article under changing menus keeps it, in whatever order its pages are aligned."""
     pages = [f"<body><ul class=m><li>Menu {n}</ul><div class=zr>{_article(1)}</div></body>" for n in range(9)]
