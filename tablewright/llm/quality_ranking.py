@@ -8,7 +8,6 @@ quantile at the share of bad documents then becomes the threshold.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -78,14 +77,26 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.raw(rows) - self.cut + odds, -35, 35)))
 
 
-def _total(blocks: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``measure(good, bad)`` over the feature matrices of all blocks; 0 without blocks."""
+def _total(blocks: DataFrame, shape: tuple[int, ...], measure: Callable[..., np.ndarray]) -> np.ndarray:
+    """The sum of ``measure(good, bad)``, an array of ``shape``, over the feature matrices of all blocks.
+
+    Tasks add up what they hold, and a few further tasks add up their sums, so the driver gets few.
+    """
     width = len(features(""))
 
-    def add(total: np.ndarray, block) -> np.ndarray:
-        return total + measure(*[np.frombuffer(side).reshape(-1, width) for side in block])
+    def summed(value: Callable[..., np.ndarray]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros(shape)
+            for batch in batches:
+                for row in batch.itertuples(index=False):
+                    total += value(*map(np.frombuffer, row))
+            yield pd.DataFrame({"total": [total.tobytes()]})
+
+        return run
 
-    return blocks.rdd.treeAggregate(np.zeros(()), add, operator.add)
+    parts = blocks.mapInPandas(summed(lambda *sides: measure(*[s.reshape(-1, width) for s in sides])), "total binary")
+    few = parts.repartition(4).mapInPandas(summed(lambda total: total.reshape(shape)), "total binary").collect()
+    return sum((np.frombuffer(row.total).reshape(shape) for row in few), np.zeros(shape))
 
 
 def _grouped(rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -119,7 +130,7 @@ def _scores_at(blocks: DataFrame, model: QualityModel, ranks: list[int]) -> np.n
     low, high = np.full(len(ranks), -reach), np.full(len(ranks), reach)
     for _ in range(4):
         edges = np.linspace(low, high, 257)
-        below = _total(blocks, lambda *sides: np.searchsorted(np.sort(model.raw(np.concatenate(sides))), edges))
+        below = _total(blocks, edges.shape, lambda *x: np.searchsorted(np.sort(model.raw(np.concatenate(x))), edges))
         at = (below <= np.array(ranks)).sum(axis=0)
         low, high = (np.take_along_axis(edges, at[None] - back, 0)[0] for back in (1, 0))
     return (low + high) / 2
@@ -136,7 +147,7 @@ def train_ranking(blocks: DataFrame) -> QualityModel:
     def moments(*sides: np.ndarray) -> np.ndarray:
         return np.array([[np.full(width, len(x)), x.sum(axis=0), (x * x).sum(axis=0)] for x in sides])
 
-    sums = np.zeros((2, 3, width)) + _total(blocks, moments)
+    sums = _total(blocks, (2, 3, width), moments)
     good, bad = (int(n) for n in sums[:, 0, 0])
     if not good or not bad:
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -1.0)
@@ -152,7 +163,7 @@ def train_ranking(blocks: DataFrame) -> QualityModel:
         def grouped(*sides: np.ndarray) -> np.ndarray:
             return np.array([_grouped(x, (x - middle) @ tried) for x in map(scale.scaled, sides)])
 
-        loss, slope, curvature = _pair_loss(*_total(blocks, grouped), tried)
+        loss, slope, curvature = _pair_loss(*_total(blocks, (2, _GROUPS, width + 1, width + 1), grouped), tried)
         if loss > least:
             step = step / 2
         else:
