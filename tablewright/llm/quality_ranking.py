@@ -174,19 +174,32 @@ def train_ranking(blocks: DataFrame) -> QualityModel:
     return replace(model, cut=float(np.round(_scores_at(blocks, model, [bad - 1, bad]).mean(), 9)))
 
 
+def measured(text: Column) -> Column:
+    """The ``features`` of whole texts, each as one row of a matrix; NULL counts as an empty text."""
+
+    @F.pandas_udf("binary")
+    def row(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.array(features(t), float).tobytes() for t in texts], dtype=object)
+
+    return row(text)
+
+
 def fit_quality(labelled: DataFrame) -> QualityModel:
     """Train on the ``text`` and ``label`` (1 good, 0 bad) of every row that has a label.
 
-    The features stay in the shared checkpoint folder; the driver sees only sums over them.
+    Rows may bring their ``measured`` text instead, as those of ``training_rows`` do.  The features stay in
+    the shared checkpoint folder; the driver sees only sums over them.
     """
 
-    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = np.array([features(t) for t in batch["text"]], float)
-            yield pd.DataFrame({side: [rows[batch["label"] == label].tobytes()] for side, label in (("good", 1), ("bad", 0))})
+            sides = {"good": batch["measured"][batch["label"] == 1], "bad": batch["measured"][batch["label"] == 0]}
+            yield pd.DataFrame({side: [b"".join(rows)] for side, rows in sides.items()})
 
-    known = labelled.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
-    return train_ranking(stored(known.mapInPandas(measured, "good binary, bad binary")))
+    known = labelled.where("label in (0, 1)")
+    rows = known if "measured" in known.columns else known.withColumn("measured", measured(F.col("text")))
+    rows = rows.select("measured", F.col("label").cast("int").alias("label"))
+    return train_ranking(stored(rows.mapInPandas(blocks, "good binary, bad binary")))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
@@ -205,9 +218,13 @@ def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents, without the one in five that is held out for measuring."""
+    """Labelled documents, ``measured``, without the one in five that is held out for measuring.
+
+    Texts are measured before they meet their labels, so that no text is shuffled.
+    """
     named = labels.select("doc_id", F.col("quality").alias("label"))
-    return documents.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(named, "doc_id")
+    known = documents.where(~held_out(F.col("doc_id")))
+    return known.select("doc_id", measured(F.col("text")).alias("measured")).join(named, "doc_id")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -127,6 +127,19 @@ def test_quality_ranking_separates_held_out_junk(spark):
     assert len(kept ^ {i for i in range(300, 400) if i % 4}) <= 3
 
 
+def test_quality_ranking_trains_alike_without_shuffling_texts(spark):
+    """Rows joined with their labels carry features of a fixed size, and give the model of the texts themselves."""
+    rows = [(i, text(i, 60) if i % 4 else text(i, 40).upper(), int(i % 4 > 0)) for i in range(200)] + [(200, None, 0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    joined = quality_ranking.training_rows(table.drop("quality"), table.drop("text"))
+    assert {len(r.measured) for r in joined.collect()} == {8 * len(quality_ranking.features(""))}
+    assert "text" not in joined.columns
+    plain = table.where(~quality_ranking.held_out(F.col("doc_id"))).withColumnRenamed("quality", "label")
+    got, expected = quality_ranking.fit_quality(joined), quality_ranking.fit_quality(plain)
+    assert np.abs(got.weights).max() > 0.1
+    assert np.allclose([*got.weights, got.cut], [*expected.weights, expected.cut], atol=1e-6)
+
+
 def test_quality_ranking_weighs_every_pair(spark):
     """The fitted weights leave no slope in the loss over all pairs, and the threshold parts all rows by their share."""
     random = np.random.default_rng(3)
