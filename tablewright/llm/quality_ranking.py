@@ -199,7 +199,8 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     known = labelled.where("label in (0, 1)")
     rows = known if "measured" in known.columns else known.withColumn("measured", measured(F.col("text")))
     rows = rows.select("measured", F.col("label").cast("int").alias("label"))
-    return train_ranking(stored(rows.mapInPandas(blocks, "good binary, bad binary")))
+    # Stored in between, so that no task needs a Python worker for measuring and another for the blocks.
+    return train_ranking(stored(stored(rows).mapInPandas(blocks, "good binary, bad binary")))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
